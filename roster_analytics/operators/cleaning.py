@@ -145,13 +145,14 @@ def prepare_players(
 ) -> DataFrame:
     """Raw stacked snapshot rows -> curated rows in curated column order.
 
-    ``columns`` restricts the output (and the mean computation) to the columns a caller needs;
-    by default all curated columns present in ``raw`` are kept. ``means`` can supply fill values
-    computed elsewhere, for example over all years when only one year is re-prepared.
+    ``columns`` restricts the output (and the rating resolution and mean computation) to the
+    columns a caller needs; by default all curated columns present in ``raw`` are kept. ``means``
+    can supply fill values computed elsewhere, for example over all years when only one year is
+    re-prepared.
     """
-    cleaned = clean_ratings(raw, modifier_digits)
-    wanted = [c for c in CURATED_COLUMNS if c in cleaned.columns] if columns is None else list(columns)
-    cleaned = cleaned.select(*wanted)
+    available = [c for c in CURATED_COLUMNS if c in raw.columns]
+    wanted = available if columns is None else list(columns)
+    cleaned = clean_ratings(raw.select(*wanted), modifier_digits)
     to_fill = [c for c in IMPUTED_COLUMNS if c in wanted]
     if means is None:
         means = column_means(cleaned, to_fill)

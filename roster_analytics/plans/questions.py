@@ -20,6 +20,7 @@ from roster_analytics.operators.pairing import best_improvements
 from roster_analytics.operators.ranking import top_k
 from roster_analytics.operators.validation import ALL_YEARS, check_count, check_frame, check_year
 from roster_analytics.schema import SKILL_COLUMNS
+from roster_analytics.sources.scratch import checkpoint_root
 from roster_analytics.sources.tables import snapshots
 
 log = logging.getLogger(__name__)
@@ -32,18 +33,28 @@ def _club_order():
 
 
 def most_improved_players(
-    players: DataFrame, k: int = 4, from_year: int = 2015, to_year: int = 2020, keys=NAME_KEYS
+    players: DataFrame,
+    k: int = 4,
+    from_year: int = 2015,
+    to_year: int = 2020,
+    keys=NAME_KEYS,
+    stage_scores: bool = False,
 ) -> DataFrame:
     """The ``k`` (name pair, later year) matches whose skill total rose most: rank, long_name, improvement.
 
     Rows of the two years are matched on ``keys`` (names by default); every match counts, so
     namesakes and repeated rows give several candidates. NULL improvements rank last.
+    ``stage_scores`` writes the (keys, year, score) projection to the checkpoint folder first, so
+    an expensive input (such as ratings resolved on the fly) is computed once, not per branch.
     """
     check_count(k, 1)
     check_frame(players, ["year", *keys, *SKILL_COLUMNS])
     scored = players.where(F.col("year").isin(from_year, to_year)).select(
         "year", *keys, skill_total().alias("score")
     )
+    if stage_scores:
+        checkpoint_root(players.sparkSession)
+        scored = scored.checkpoint(eager=True)
     candidates = best_improvements(scored, keys, from_year, to_year, k)
     order = [F.col("improvement").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in keys]
     return top_k(candidates, order, k).select("rank", "long_name", "improvement")
@@ -116,7 +127,7 @@ def _skill_rows(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFra
 
 
 def most_improved_players_job(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    return most_improved_players(_skill_rows(spark, data_dir, NAME_KEYS), k)
+    return most_improved_players(_skill_rows(spark, data_dir, NAME_KEYS), k, stage_scores=True)
 
 
 def clubs_by_expiring_contracts_job(spark: SparkSession, data_dir: str, k: int = 5, year: int = 2017) -> DataFrame:
