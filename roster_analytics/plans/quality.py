@@ -50,7 +50,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | N
     flagged = flag_rules(snapshots(spark, data_dir), keep=None)
     flagged.write.mode("overwrite").partitionBy("is_valid").parquet(target)
     back = spark.read.parquet(target)
-    return back.select("sofifa_id", "year", "long_name", "failed_rules", "is_valid")
+    return back.select("sofifa_id", "year", "long_name", "failed_rules", F.col("is_valid").cast("boolean").alias("is_valid"))
 
 
 def dedupe_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
