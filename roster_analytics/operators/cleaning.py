@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType
 
 from roster_analytics.functions.dates import parse_date
 from roster_analytics.functions.ratings import in_range, resolve_rating
+from roster_analytics.operators.partitioning import spread
 from roster_analytics.schema import (
     CURATED_COLUMNS,
     DATE_COLUMNS,
@@ -152,7 +153,7 @@ def prepare_players(
     """
     available = [c for c in CURATED_COLUMNS if c in raw.columns]
     wanted = available if columns is None else list(columns)
-    cleaned = clean_ratings(raw.select(*wanted), modifier_digits)
+    cleaned = clean_ratings(spread(raw.select(*wanted)), modifier_digits)
     to_fill = [c for c in IMPUTED_COLUMNS if c in wanted]
     if means is None:
         means = column_means(cleaned, to_fill)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roster_analytics.functions.rules import value_rules
 from roster_analytics.operators.dimensions import sized_broadcast
+from roster_analytics.operators.partitioning import spread
 from roster_analytics.operators.rows import key_conflicts, row_copies
 from roster_analytics.schema import RAW_SAMPLE_COLUMNS
 from roster_analytics.sources.scratch import new_work_dir
@@ -54,11 +55,11 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def dedupe_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return row_copies(snapshots(spark, data_dir)).select(*RAW_SAMPLE_COLUMNS, "n_copies")
+    return row_copies(spread(snapshots(spark, data_dir))).select(*RAW_SAMPLE_COLUMNS, "n_copies")
 
 
 def snapshot_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_conflicts(snapshots(spark, data_dir), ["sofifa_id", "year"])
+    return key_conflicts(spread(snapshots(spark, data_dir)), ["sofifa_id", "year"])
 
 
 def unknown_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
