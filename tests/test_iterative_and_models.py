@@ -133,3 +133,41 @@ def test_style_clusters_cover_rows(spark, small_dir):
     df = learning.player_style_clusters(spark, small_dir, k=4)
     assert df.count() == snapshots(spark, small_dir).count()
     assert {r.cluster for r in df.select("cluster").distinct().collect()} <= set(range(4))
+
+
+def test_similar_players_match_brute_force(spark, small_dir):
+    from roster_analytics.plans import similarity
+
+    vectors = similarity.skill_vectors(snapshots(spark, small_dir)).collect()
+    ids = np.array([r.sofifa_id for r in vectors])
+    x = np.array([r.vec for r in vectors])
+    expected = {}
+    for i, pid in enumerate(ids):
+        d = ((x - x[i]) ** 2).sum(1)
+        expected[int(pid)] = [int(q) for _, q in sorted((d[j], ids[j]) for j in range(len(ids)) if j != i)[:5]]
+    got = {}
+    for r in similarity.similar_players(spark, small_dir).orderBy("sofifa_id", "rank").collect():
+        got.setdefault(r.sofifa_id, []).append(r.neighbor_id)
+        assert r.distance == pytest.approx(float(np.sqrt(((x[ids == r.sofifa_id][0] - x[ids == r.neighbor_id][0]) ** 2).sum())))
+    assert got == expected
+    approx = {}
+    for r in similarity.approx_similar_players(spark, small_dir).collect():
+        approx.setdefault(r.sofifa_id, set()).add(r.neighbor_id)
+    hits = sum(len(approx.get(p, set()) & set(q)) for p, q in expected.items())
+    assert hits >= 0.9 * sum(len(q) for q in expected.values())
+    assert all(len(approx[p]) == 5 for p in expected if len(expected[p]) == 5)
+
+
+def test_neighbours_of_identical_vectors(spark):
+    from roster_analytics.operators.neighbours import nearest_neighbours
+
+    # made-up points: eight players share one vector, two stand apart
+    rows = [(i, [1.0, 1.0]) for i in range(1, 9)] + [(20, [5.0, 5.0]), (21, [9.0, 9.0])]
+    df = spark.createDataFrame(rows, "id long, vec array<double>")
+    got = {}
+    for r in nearest_neighbours(df, 5, dims=2).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append(r.neighbor_id)
+    assert got[1] == [2, 3, 4, 5, 6]
+    assert got[8] == [1, 2, 3, 4, 5]
+    assert got[20] == [1, 2, 3, 4, 5]
+    assert got[21] == [20, 1, 2, 3, 4]
