@@ -43,7 +43,7 @@ def pick_largest(
     """Per ``by`` group of ``counts``, the row with the largest ``count``, ties to the smallest ``value``."""
     best = F.min_by(F.struct(F.col(value).alias("v"), F.col(count).alias("n")),
                     F.struct((-F.col(count)).alias("neg"), F.col(value).alias("v")))
-    picked = counts.groupBy(*by).agg(best.alias("best"))
+    picked = counts.groupBy(*by).agg(best.alias("best")).where(F.col("best").isNotNull())
     return picked.select(*by, F.col("best.v").alias(value_alias or value), F.col("best.n").alias(count))
 
 

@@ -173,3 +173,9 @@ def test_bad_tables(table):
                  lambda: q.popular_nationality(table, 2020)):
         with pytest.raises(TypeError):
             call()
+
+
+def test_no_row_when_every_value_is_null(spark):
+    rows = [(2020, "a", None), (2020, "b", None)]
+    df = spark.createDataFrame(rows, "year long, long_name string, nationality string")
+    assert q.popular_nationality(df, 2020).collect() == []
