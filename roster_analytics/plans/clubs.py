@@ -65,30 +65,35 @@ def age_profile_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def club_members(raw: DataFrame) -> DataFrame:
-    """Distinct (year, club, sofifa_id), clubs with surrounding white space removed, NULL club left out."""
-    club = F.trim(F.col("club"))
-    return raw.where(F.col("club").isNotNull()).select("year", club.alias("club"), "sofifa_id").distinct()
-
-
 def club_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Squad size, arrivals and departures per (year, club); NULL changes in the first year present."""
+    """Squad size, arrivals and departures per (year, club); NULL changes in the first year present.
+
+    One scan: every membership is tagged once for its own year and once, shifted, for the next
+    year; grouping by (year, club, player) tells who stayed, arrived or left, and a second
+    grouping counts them. No joins, so nothing grows with the number of players of a club.
+    """
     raw = snapshots(spark, data_dir)
-    members = club_members(raw)
-    previous = members.select((F.col("year") + 1).alias("year"), "club", "sofifa_id")
-    keys = ["year", "club", "sofifa_id"]
-    sizes = members.groupBy("year", "club").agg(F.count(F.lit(1)).alias("n_players"))
-    arrivals = members.join(previous, keys, "left_anti").groupBy("year", "club").agg(F.count(F.lit(1)).alias("a"))
-    departures = previous.join(members, keys, "left_anti").groupBy("year", "club").agg(F.count(F.lit(1)).alias("d"))
+    both = F.array(
+        F.struct(F.col("year").alias("year"), F.lit(True).alias("now"), F.lit(False).alias("before")),
+        F.struct((F.col("year") + 1).alias("year"), F.lit(False).alias("now"), F.lit(True).alias("before")),
+    )
+    tagged = raw.where(F.col("club").isNotNull()).select(
+        F.trim(F.col("club")).alias("club"), "sofifa_id", F.inline(both))
+    per_player = tagged.groupBy("year", "club", "sofifa_id").agg(
+        F.max("now").alias("now"), F.max("before").alias("before"))
+    counts = per_player.groupBy("year", "club").agg(
+        F.count_if("now").alias("n_players"),
+        F.count_if(F.col("now") & ~F.col("before")).alias("a"),
+        F.count_if(F.col("before") & ~F.col("now")).alias("d"),
+    ).where(F.col("n_players") > 0)
     first_year = raw.agg(F.min("year")).first()[0]
-    joined = sizes.join(arrivals, ["year", "club"], "left").join(departures, ["year", "club"], "left")
     first = F.col("year") == F.lit(first_year)
-    return joined.select(
+    return counts.select(
         "year",
         "club",
         "n_players",
-        F.when(~first, F.coalesce(F.col("a"), F.lit(0))).cast("bigint").alias("n_arrivals"),
-        F.when(~first, F.coalesce(F.col("d"), F.lit(0))).cast("bigint").alias("n_departures"),
+        F.when(~first, F.col("a")).cast("bigint").alias("n_arrivals"),
+        F.when(~first, F.col("d")).cast("bigint").alias("n_departures"),
     )
 
 
