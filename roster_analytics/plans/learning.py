@@ -56,3 +56,15 @@ def player_style_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> Dat
     rows = _prepared(spark, data_dir, ["sofifa_id", "year", "long_name", *STYLE_FEATURES])
     model = models.style_clusters(rows, STYLE_FEATURES, k)
     return model.transform(rows).select("sofifa_id", "year", "long_name", F.col("cluster").cast("int"))
+
+
+def skill_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of summary skill scores (first listed before second),
+    over the rows where both are present; NULL with fewer than two such rows or a constant column."""
+    pairs = [(a, b) for i, a in enumerate(SUMMARY_COLUMNS) for b in SUMMARY_COLUMNS[i + 1:]]
+    raw = snapshots(spark, data_dir)
+    wide = raw.agg(*[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs])
+    cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"{a}__{b}").alias("corr"))
+                      for a, b in pairs])
+    long = wide.select(F.inline(cells))
+    return long.select("col_a", "col_b", F.when(~F.isnan("corr"), F.col("corr")).alias("corr"))
