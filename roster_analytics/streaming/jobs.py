@@ -56,18 +56,33 @@ def club_sizes_table(spark: SparkSession, output: str) -> DataFrame:
 # ------------------------------------------------------------------ latest player state
 
 
-def player_state_updates(updates: DataFrame) -> DataFrame:
+def player_state_updates(updates: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Per (player, year): latest write of every field, update count and last event time.
 
     Redeliveries are dropped by update_id before the aggregation, and each field keeps the write
     with the largest (updated_at, update_id), so a late update never overrides a newer one.
+    Without ``redelivery_horizon`` every update_id ever seen stays in the state store. With it
+    (for example ``"7 days"``), ids are forgotten once arrivals (``received_at``) have moved
+    that far past them; a redelivery is an exact copy, so it carries the original arrival time and
+    is discarded as too old if it comes after the horizon. This needs the feed in arrival order.
     """
-    return field_writes(updates.dropDuplicates(["update_id"]))
-
-
-def start_player_state(updates: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    if redelivery_horizon is None:
+        deduped = updates.dropDuplicates(["update_id"])
+    else:
+        deduped = updates.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["update_id"])
+    return field_writes(deduped)
+
+
+def start_player_state(
+    updates: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    redelivery_horizon: str | None = None,
+) -> StreamingQuery:
     log = UpsertLog(output, KEYS)
-    return _start(player_state_updates(updates), checkpoint, log.write_batch, "update", available_now)
+    return _start(player_state_updates(updates, redelivery_horizon), checkpoint, log.write_batch, "update",
+                  available_now)
 
 
 def player_state_table(spark: SparkSession, output: str) -> DataFrame:

@@ -60,6 +60,22 @@ def test_stream_player_state_survives_restart(spark, small_dir):
     assert_same_rows(jobs.player_state_table(spark, out).collect(), [tuple(r) for r in expected])
 
 
+def test_stream_player_state_with_bounded_dedupe_state(spark, small_dir):
+    folder = tempfile.mkdtemp()
+    feed = updates(spark, small_dir)
+    # made-up redeliveries: a third of the feed is delivered a second time, in a later batch
+    replay = feed.union(feed.where(F.col("update_id") % 3 == 0))
+    split_into_files(replay, folder, parts=3, order=["received_at", "update_id"])
+    out, ck = os.path.join(folder, "out"), os.path.join(folder, "ck")
+
+    def start(rows, output, checkpoint):
+        return jobs.start_player_state(rows, output, checkpoint, redelivery_horizon="30 days")
+
+    run_with_restart(spark, folder, start, out, ck)
+    expected = latest_state(field_writes(dedupe_updates(feed))).collect()
+    assert_same_rows(jobs.player_state_table(spark, out).collect(), [tuple(r) for r in expected])
+
+
 def test_stream_club_sizes_resume_without_double_count(spark, small_dir):
     folder = tempfile.mkdtemp()
     rows = snapshots(spark, small_dir)
