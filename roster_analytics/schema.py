@@ -65,14 +65,14 @@ DATE_COLUMNS = ["dob", "joined"]
 # Order of the 94 curated columns: profile, year, the unfilled ratings, then the filled columns.
 CURATED_COLUMNS = PROFILE_COLUMNS + ["year"] + UNFILLED_COLUMNS + IMPUTED_COLUMNS
 
-# Columns named in the contracts of the jobs that return curated rows.
+# Columns reported by the jobs that return curated rows (a fixed sample of the 94).
 CURATED_SAMPLE_COLUMNS = [
     "sofifa_id", "year", "long_name", "dob", "joined", "club", "overall", "potential", "value_eur",
     "wage_eur", "contract_valid_until", "team_position", "team_jersey_number", "pace", "attacking_crossing",
     "skill_dribbling", "goalkeeping_reflexes", "ls", "rb",
 ]
 
-# Columns named in the contracts of the jobs that return raw snapshot rows.
+# Columns reported by the jobs that return raw snapshot rows (a fixed sample of the 105).
 RAW_SAMPLE_COLUMNS = [
     "sofifa_id", "year", "short_name", "long_name", "dob", "club", "overall", "value_eur",
     "release_clause_eur", "joined", "contract_valid_until", "player_traits", "attacking_crossing", "ls",
