@@ -2,10 +2,11 @@
 
 Players with identical vectors are first collapsed into one vector group (its size and its few
 smallest ids), so a vector shared by a huge number of players costs no more than any other.
-Groups are then searched on grids of doubling cell width w: a group looks at the 3^d cells
-around its own, which hold every group within distance w. Once the k-th nearest player found
-lies within w, nothing outside the probed cells can be closer (or tied), so the group is
-settled; the others move on to the next, coarser grid. A last pass with one cell per
+Groups are then searched on grids of doubling cell width 2r: in each dimension a group looks at
+its own cell and the neighbouring cell on the side it is nearer to, 2^d cells in all, which hold
+every group within distance r. Once the k-th nearest player found lies within r, nothing outside
+the probed cells can be closer (or tied), so the group is settled; the others move on to the
+next, coarser grid. A last pass with one cell per
 dimension settles the rest. Finally each player takes the k nearest other players from its
 settled neighbour groups, ties broken by id.
 """
@@ -21,15 +22,23 @@ from roster_analytics.operators.ranking import top_k_per_group
 from roster_analytics.sources.scratch import checkpoint_root
 
 
-def _offsets(dims: int) -> list[list[int]]:
-    """Every cell offset in {-1, 0, 1}^dims."""
-    return [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)]
+def _corners(dims: int) -> list[list[int]]:
+    """Every choice, per dimension, of staying in the own cell (0) or stepping to the nearer one (1)."""
+    return [list(o) for o in itertools.product((0, 1), repeat=dims)]
 
 
 def _cell(vec: Column, width: float, dims: int) -> Column:
     return F.array(*[F.floor(vec[i] / F.lit(width)).cast("long") for i in range(dims)])
 
 
+def _nearer_side(vec: Column, width: float, dims: int) -> Column:
+    """Per dimension, -1 when the value lies in the lower half of its cell, else +1."""
+    return F.array(*[
+        F.when(vec[i] / F.lit(width) - F.floor(vec[i] / F.lit(width)) < 0.5, F.lit(-1)).otherwise(F.lit(1)).cast("long")
+        for i in range(dims)
+    ])
+
+
 def _sq_distance(a: Column, b: Column, dims: int) -> Column:
     terms = [(a[i] - b[i]) * (a[i] - b[i]) for i in range(dims)]
     total = terms[0]
@@ -71,7 +80,7 @@ def nearest_neighbours(
     id_col: str = "id",
     vec_col: str = "vec",
     dims: int = 6,
-    base_width: float = 4.0,
+    base_radius: float = 4.0,
     levels: int = 6,
     exact: bool = True,
 ) -> DataFrame:
@@ -85,16 +94,18 @@ def nearest_neighbours(
     own_only = groups.where(F.col("m") > k).select("gid")
     pending = groups.join(own_only, "gid", "left_anti").select("gid", "vec", "m")
     settled_rows: list[DataFrame] = []
-    offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _offsets(dims)])
-    width = base_width
+    corners = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in _corners(dims)])
+    radius = base_radius
     passes = levels if exact else 1
     for level in range(passes + 1):
         last = level == passes
-        w = float(2 ** 62) if last else width
+        w = float(2 ** 62) if last else 2 * radius
+        own_cell = _cell(F.col("vec"), w, dims)
+        side = _nearer_side(F.col("vec"), w, dims)
         probes = pending.select(
             "gid", F.col("m").alias("own_m"), F.col("vec").alias("own_vec"),
-            F.explode(F.transform(offsets, lambda o: F.zip_with(_cell(F.col("vec"), w, dims), o,
-                                                                  lambda a, b: a + b))).alias("_key"))
+            F.explode(F.transform(corners, lambda o: F.zip_with(
+                own_cell, F.zip_with(o, side, lambda a, b: a * b), lambda a, b: a + b))).alias("_key"))
         targets = groups.select(F.col("gid").alias("qid"), F.col("m").alias("q_m"), F.col("vec").alias("q_vec"),
                                 _cell(F.col("vec"), w, dims).alias("_key"))
         cands = probes.join(targets, "_key").where(F.col("qid") != F.col("gid")).select(
@@ -102,14 +113,14 @@ def nearest_neighbours(
         if last:
             kept, done = _settle(cands, k, None)
         elif exact:
-            kept, done = _settle(cands, k, w * w)
+            kept, done = _settle(cands, k, radius * radius)
         else:
             kept, done = _settle(cands, k, float("inf"))
         kept = kept.checkpoint(eager=True)
         settled_rows.append(kept)
         pending = pending.join(kept.select("gid").distinct(), "gid", "left_anti")
         pending = pending.checkpoint(eager=True)
-        width *= 2
+        radius *= 2
         if pending.limit(1).count() == 0:
             break
     neighbour_groups = settled_rows[0]

@@ -20,7 +20,7 @@ def skill_vectors(raw: DataFrame, year: int = 2020) -> DataFrame:
 
 def _neighbours(spark: SparkSession, data_dir: str, exact: bool, k: int, year: int, width: float) -> DataFrame:
     vectors = skill_vectors(snapshots(spark, data_dir), year)
-    found = nearest_neighbours(vectors, k, "sofifa_id", "vec", dims=len(SUMMARY_COLUMNS), base_width=width,
+    found = nearest_neighbours(vectors, k, "sofifa_id", "vec", dims=len(SUMMARY_COLUMNS), base_radius=width,
                                exact=exact)
     return found.select(F.col("id").alias("sofifa_id"), "rank", "neighbor_id", "distance")
 
