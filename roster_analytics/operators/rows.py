@@ -32,11 +32,12 @@ def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_key.where(F.col("n_distinct") > 1)
 
 
-def _missing(df: DataFrame, column: str):
+def _present(df: DataFrame, column: str):
+    """Non-missing cells of ``column`` (NaN counts as missing in floating columns)."""
     c = F.col(column)
     if isinstance(df.schema[column].dataType, (FloatType, DoubleType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+        return F.count(F.when(~F.isnan(c), c))
+    return F.count(c)
 
 
 def _unpivot_counts(columns: Sequence[str], prefix: str):
@@ -48,13 +49,14 @@ def _unpivot_counts(columns: Sequence[str], prefix: str):
 def missing_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per column (and ``by`` group): NULL (or NaN) count and its share of the rows.
 
-    One aggregation computes every count in a single scan; the wide result row is then
-    unpivoted into one row per column.
+    One aggregation counts the present cells of every column in a single scan (plain counts keep
+    the generated code small); the wide result row is then unpivoted into one row per column.
     """
     columns = list(df.columns)
-    aggs = [F.count_if(_missing(df, c)).alias("m_" + c) for c in columns]
+    aggs = [_present(df, c).alias("p_" + c) for c in columns]
     counted = (df.groupBy(*by) if by else df.groupBy()).agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    long = counted.select(*by, "_rows", _unpivot_counts(columns, "m_"))
+    missing = counted.select(*by, "_rows", *[(F.col("_rows") - F.col("p_" + c)).alias("m_" + c) for c in columns])
+    long = missing.select(*by, "_rows", _unpivot_counts(columns, "m_"))
     return long.select(
         "column_name",
         *by,
