@@ -15,17 +15,20 @@ from roster_analytics.sources.tables import clubs, snapshots
 
 
 def constraint_audit_counts(raw: DataFrame) -> DataFrame:
-    """One row per rule: rule, n_violations. ``key_unique`` counts rows beyond the first per key."""
+    """One row per rule: rule, n_violations. ``key_unique`` counts rows beyond the first per key.
+
+    One scan: rows are grouped by key (map-side combined) with their violation counts, and a
+    global sum over the keys gives every rule's total.
+    """
     rules = value_rules()
-    aggs = [F.count_if(cond).alias(name) for name, cond in rules.items()]
-    keys = raw.groupBy("sofifa_id", "year").agg(F.count(F.lit(1)).alias("n"))
-    extra = keys.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("key_unique"))
-    values = raw.agg(*aggs)
-    stacked_values = values.select(
-        F.inline(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("n_violations")) for n in rules]))
-    )
-    stacked_key = extra.select(F.lit("key_unique").alias("rule"), F.col("key_unique").cast("bigint").alias("n_violations"))
-    return stacked_key.unionByName(stacked_values)
+    per_key = raw.groupBy("sofifa_id", "year").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(cond).alias(name) for name, cond in rules.items()])
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("key_unique"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rules])
+    names = ["key_unique", *rules]
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("n_violations")) for n in names])))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
