@@ -82,15 +82,24 @@ def largest_clubs(players: DataFrame, k: int = 6, year: int = 2018) -> DataFrame
     check_count(k, 5)
     check_year(year)
     check_frame(players, ["year", "club", "long_name"])
-    return top_k(club_counts(players, year), _club_order(), k).select("rank", "club", "n_players")
+    return rank_clubs(club_counts(players, year), k)
+
+
+def rank_clubs(counts: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` of per-club counts: most players first, then club name, NULL last."""
+    return top_k(counts, _club_order(), k).select("rank", "club", "n_players")
+
+
+def counts_all_equal(counts: DataFrame) -> bool:
+    """Whether every club in ``counts`` holds the same number of players (true with no clubs)."""
+    row = uniform_group_sizes(counts, []).first()
+    return True if row is None else bool(row["all_equal"])
 
 
 def clubs_all_equal(players: DataFrame, year: int = 2018) -> bool:
     """Whether every club of ``year`` holds the same number of distinct players (true with no clubs)."""
     check_year(year)
-    counts = club_counts(players, year)
-    row = uniform_group_sizes(counts, []).first()
-    return True if row is None else bool(row["all_equal"])
+    return counts_all_equal(club_counts(players, year))
 
 
 def popular_positions(players: DataFrame, year: int | str = 2019) -> DataFrame:
@@ -135,10 +144,18 @@ def clubs_by_expiring_contracts_job(spark: SparkSession, data_dir: str, k: int =
 
 
 def largest_clubs_job(spark: SparkSession, data_dir: str, k: int = 6, year: int = 2018) -> DataFrame:
+    """Largest clubs of ``year``, logging whether all clubs are equal in size.
+
+    The per-club counts (one row per club) are checkpointed once and serve both the report and
+    the ranking, so the snapshot table is scanned once.
+    """
     players = snapshots(spark, data_dir)
-    if clubs_all_equal(players, year):
+    largest_clubs(players, k, year)
+    checkpoint_root(spark)
+    counts = club_counts(players, year).checkpoint(eager=True)
+    if counts_all_equal(counts):
         log.info("all clubs of %s hold the same number of players", year)
-    return largest_clubs(players, k, year)
+    return rank_clubs(counts, k)
 
 
 def popular_positions_job(spark: SparkSession, data_dir: str, year: int | str = 2019) -> DataFrame:
