@@ -1,8 +1,7 @@
 """Iterative graph algorithms over edge DataFrames.
 
-Each iteration is a join of the current node values with the edge list and a grouped
-aggregation. Node values are checkpointed to the session's checkpoint folder after every
-iteration, so the plan never grows with the iteration count and a lost executor only
+Each step is a join and a grouped aggregation. What it gives is written to the session's
+checkpoint folder, so the plan never grows with the number of steps and a lost executor only
 recomputes one step.
 """
 
@@ -11,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roster_analytics.sources.scratch import checkpoint_root
-
+from roster_analytics.sources.scratch import checkpoint_root, stored
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -24,7 +22,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_iterations: int = 1000,
+    max_iterations: int | None = None,
     src: str = "src",
     dst: str = "dst",
     weight: str = "weight",
@@ -35,7 +33,8 @@ def pagerank(
     out-edges spreads it evenly over all nodes. Iterates until no score moves by more than
     ``tolerance``. Each step is one join of the scores with the normalised edges and a grouped
     sum; the scores are checkpointed every step, and one small aggregate per step returns the
-    largest change and the next step's dangling mass.
+    largest change and the next step's dangling mass. Raises RuntimeError if ``max_iterations`` is
+    given and reached first.
     """
     checkpoint_root(edges.sparkSession)
     ends = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
@@ -50,7 +49,11 @@ def pagerank(
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     ranks = _materialise(nodes.select("node", "dangling", F.lit(1.0 / n).alias("score")))
     mass = ranks.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    steps = 0
+    while True:
+        if steps == max_iterations:
+            raise RuntimeError(f"PageRank has not converged after {steps} steps")
+        steps += 1
         contrib = ranks.join(shares, ranks["node"] == shares["_src"]).groupBy("_dst").agg(
             F.sum(F.col("score") * F.col("_p")).alias("_in"))
         base = (1.0 - damping) / n + damping * mass / n
@@ -67,26 +70,26 @@ def pagerank(
     return ranks.select("node", "score")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): the smallest node id reachable from each node over undirected edges.
 
-    Labels spread one hop per iteration (minimum over neighbours) until nothing changes; the
-    labels are checkpointed every iteration so the plan stays one step deep.
+    Each round links all larger neighbours of a node to its smallest neighbour, then all smaller
+    ones, until every node points straight at the smallest of its component. The rounds grow with
+    the logarithm of the longest chain, not with its length.
     """
-    checkpoint_root(edges.sparkSession)
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    links = _materialise(links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = _materialise(links.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_iterations):
-        incoming = labels.join(links, labels["node"] == links["a"]).groupBy("b").agg(
-            F.min("component").alias("_nbr"))
-        updated = _materialise(labels.join(incoming, labels["node"] == incoming["b"], "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("_nbr"), F.col("component"))).alias("component"),
-            F.coalesce(F.col("_nbr") < F.col("component"), F.lit(False)).alias("_changed"),
-        ))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "component")
-        if changed == 0:
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    links = stored(ends.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels
+        before = state
+        both = links.union(links.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("l"))
+        links = stored(small.select("l.a", F.col("l.m").alias("b")).where("a <> b").distinct(), "links")
+    nodes = ends.select("a").union(ends.select("b")).distinct()
+    return nodes.join(links, "a", "left").select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component"))
