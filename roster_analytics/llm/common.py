@@ -21,8 +21,8 @@ def matching(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str
     return left.join(renamed, on, how).drop(*(f"_right_{c}" for c in columns))
 
 
-def positions(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """``rows`` with ``position``: 0, 1, 2, ... in ``order`` inside each group of ``within``.
+def positions(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (), name: str = "position") -> DataFrame:
+    """``rows`` with the column ``name``: 0, 1, 2, ... in ``order`` inside each group of ``within``.
 
     One range exchange sorts all rows; the sorted table is stored, and a position is the place in
     its task plus the rows of the group in earlier tasks. A group of any size is spread over many tasks.
@@ -38,7 +38,7 @@ def positions(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ())
     runs = runs.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
     return (
         matching(placed, runs, ["_task", *within])
-        .withColumn("position", F.col("_place") - F.col("_first") + F.col("_before"))
+        .withColumn(name, F.col("_place") - F.col("_first") + F.col("_before"))
         .drop("_task", "_place", "_first", "_before")
     )
 
@@ -52,4 +52,4 @@ def keyed(docs: DataFrame) -> DataFrame:
     doubtful = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count()
     if not doubtful:
         return docs.withColumn(ROW, F.col("doc_id").cast("long"))
-    return positions(docs.drop("position"), ["doc_id", "text"]).withColumnRenamed("position", ROW)
+    return positions(docs, ["doc_id", "text"], name=ROW)

@@ -120,7 +120,7 @@ def best_in_cells(residents: pd.DataFrame, visitors: pd.DataFrame, k: int) -> pd
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, axes: int = 4, width: float = 1.0, probes: int = 40
+    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, axes: int = 4, width: float = 1.0, probes: int = 60
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of ``queries`` the ``k`` found with the largest inner product.
 

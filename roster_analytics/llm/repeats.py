@@ -137,19 +137,26 @@ def repeated_spans(texts: DataFrame, length: int, crowd: int = CROWD) -> DataFra
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 200):
-                part = batch.slice(low, 200)
+            for low in range(0, batch.num_rows, 1000):
+                part = batch.slice(low, 1000)
                 found = [chosen_starts(_unpacked(t.as_py()), length) for t in part.column(1)]
                 rows = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
                 starts, grams, around = (np.concatenate([f[k] for f in found]) for k in range(3))
+                # Repeats within these documents are settled here and spread over all tasks, so that
+                # a passage that very many documents share does not meet in one.
+                order = np.lexsort((starts, rows, around, grams))
+                seen = np.zeros(len(order), bool)
+                seen[order[1:]] = (grams[order[1:]] == grams[order[:-1]]) & (around[order[1:]] == around[order[:-1]])
+                grams[seen] = (rows[seen].astype(np.uint64) << np.uint64(32)) + starts[seen].astype(np.uint64)
+                around[seen] = 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams.view(np.int64)), pa.array(around.view(np.int64)), pa.array(rows), pa.array(starts.astype(np.int32))],
-                    ["gram", "around", ROW, "start"])
+                    [pa.array(grams.view(np.int64)), pa.array(around.view(np.int64)), pa.array(rows), pa.array(starts.astype(np.int32)), pa.array(seen)],
+                    ["gram", "around", ROW, "start", "seen"])
 
-    suffixes = texts.mapInArrow(start, f"gram long, around long, {ROW} long, start int")
+    suffixes = texts.mapInArrow(start, f"gram long, around long, {ROW} long, start int, seen boolean")
     alike = Window.partitionBy("gram")
-    in_order = alike.orderBy("around", ROW, "start")
-    known = F.coalesce(F.lag("around").over(in_order) == F.col("around"), F.lit(False))
+    in_order = alike.orderBy("seen", "around", ROW, "start")
+    known = F.col("seen") | F.coalesce(~F.lag("seen").over(in_order) & (F.lag("around").over(in_order) == F.col("around")), F.lit(False))
     marks = (
         suffixes.withColumn("known", known)
         .withColumn("kinds", F.sum(F.when(F.col("known"), 0).otherwise(1)).over(alike))

@@ -33,19 +33,28 @@ def probability(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(rows: list[np.ndarray], earlier: np.ndarray, wanted: np.ndarray, steps: int = 80, decay: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic regression on word numbers and dense ``earlier`` columns, by full-batch Adam."""
+def fit(rows: list[np.ndarray], earlier: np.ndarray, wanted: np.ndarray, steps: int = 120, decay: float = 1e-4, clear: float = 5.0) -> np.ndarray:
+    """Weights of a logistic regression on word numbers and dense ``earlier`` columns, by full-batch Adam.
+
+    Only words that go with the category more or less often than chance allows, by ``clear``
+    standard deviations, get a weight; the many others would only be learnt by heart.
+    """
     weights = np.zeros(FEATURES + 1 + earlier.shape[1])
     if not len(rows):
         return weights
     flat, sizes = np.concatenate(rows), np.array([len(r) for r in rows])
     starts = np.cumsum(sizes) - sizes
+    found, share = np.bincount(flat, minlength=len(weights)), wanted.mean()
+    off = np.abs(np.bincount(flat, np.repeat(wanted, sizes), len(weights)) - found * share) - 0.5
+    used = off > clear * np.sqrt(found * share * (1 - share))
+    used[FEATURES:] = True
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         margin = np.add.reduceat(weights[flat], starts) + earlier @ weights[FEATURES + 1 :]
         miss = (probability(margin) - wanted) / len(rows)
         slope = np.bincount(flat, np.repeat(miss, sizes), len(weights)) + decay * weights
         slope[FEATURES + 1 :] += miss @ earlier
+        slope[~used] = 0
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
     return weights
