@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ def term_hashes(text: str | None) -> np.ndarray:
     return np.sort(np.fromiter((xxhash.xxh64_intdigest(t) for t in terms), np.uint64, len(terms)))
 
 
-def lexicon(docs: DataFrame, least: float = 0.002, most: float = 0.1) -> np.ndarray:
-    """Sorted hashes of the terms found in ``least`` to ``most`` of all documents.
+def lexicon(docs: DataFrame, least: float = 0.002, most: float = 0.1) -> bytes:
+    """Sorted 64-bit hashes of the terms found in ``least`` to ``most`` of all documents.
 
     A term fills at least ``least`` of the documents, so there are at most (mean distinct terms of
     a document) / ``least`` of them, however large the corpus is.
@@ -63,21 +64,32 @@ def lexicon(docs: DataFrame, least: float = 0.002, most: float = 0.1) -> np.ndar
     total = docs.count()
     found = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     rows = found.where((F.col("n") >= max(least * total, 1)) & (F.col("n") <= max(most * total, 1))).select("term").toPandas()
-    return np.sort(rows["term"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(rows["term"].to_numpy(np.int64).view(np.uint64)).tobytes()
 
 
-def fingerprint(text: str | None, terms: np.ndarray) -> bytes:
+def shares(hashes: np.ndarray) -> np.ndarray:
+    """What each term adds to the hash of each subset: 0 where the subset leaves the term out."""
+    mixed = hashes[:, None] * SALTS
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= MIX
+    return np.where(mixed >> SPARSE == 0, (hashes[:, None] >> np.uint64(8)) * MIX | np.uint64(1), np.uint64(0))
+
+
+@lru_cache(maxsize=1)
+def _known_shares(terms: bytes) -> tuple[np.ndarray, np.ndarray]:
+    hashes = np.frombuffer(terms, np.uint64)
+    return hashes, shares(hashes)
+
+
+def fingerprint(text: str | None, terms: bytes) -> bytes:
     """One byte for each lexicon subset, 0 if the text has none of its terms."""
-    own = term_hashes(text)
-    known = own[np.isin(own, terms)]
-    if len(known):
-        own = known
-    sums = np.zeros(len(SALTS), np.uint64)
-    for low in range(0, len(own), 1000):
-        mixed = own[low : low + 1000, None] * SALTS
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= MIX
-        sums += np.where(mixed >> SPARSE == 0, (own[low : low + 1000, None] >> np.uint64(8)) * MIX | np.uint64(1), np.uint64(0)).sum(axis=0, dtype=np.uint64)
+    own, (hashes, known) = term_hashes(text), _known_shares(terms)
+    place = np.searchsorted(hashes, own)
+    place = place[np.take(hashes, place, mode="clip") == own] if len(hashes) else place[:0]
+    if len(place):
+        sums = known[place].sum(axis=0, dtype=np.uint64)
+    else:
+        sums = sum((shares(own[k : k + 1000]).sum(axis=0, dtype=np.uint64) for k in range(0, len(own), 1000)), np.zeros(len(SALTS), np.uint64))
     sums ^= sums >> np.uint64(29)
     return np.where(sums == 0, 0, sums * MIX % np.uint64(255) + np.uint64(1)).astype(np.uint8).tobytes()
 
@@ -96,7 +108,7 @@ def likeness(a: bytes, b: bytes) -> float:
     return float((x == y)[voting].mean())
 
 
-def fingerprint_column(terms: np.ndarray):
+def fingerprint_column(terms: bytes):
     """A function from a text column to its fingerprint as hexadecimal text."""
 
     @F.arrow_udf("string")
