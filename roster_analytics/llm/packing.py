@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,16 @@ from roster_analytics.sources.tables import read_table
 ROWS_A_TASK = 500_000
 
 
+def squeeze(tokens: np.ndarray) -> bytes:
+    """Token ids compressed for the way between tasks: first all lowest bytes, then all second ones, and so on."""
+    return zstandard.compress(np.ascontiguousarray(tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    """Little-endian unsigned 32-bit ids from :func:`squeeze`."""
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).tobytes()
+
+
 def fullest(counts: Counter[int], capacity: int) -> list[int]:
     """Lengths, largest first, with the largest sum up to ``capacity`` that contains the longest length left."""
     longest = max(counts)
@@ -71,7 +82,7 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[list[int],
 def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """(doc_id, piece, start, length, ids): token ids with ``end_id`` last, cut only where longer than ``capacity``.
 
-    The first piece is the shorter one; ids are packed as little-endian unsigned 32-bit numbers.
+    The first piece is the shorter one; :func:`unsqueeze` gives its ids.
     """
     data = read_vocabulary(tokenizer)
 
@@ -87,7 +98,7 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFram
                     while at < len(tokens):
                         size = (len(tokens) - at - 1) % capacity + 1
                         doc.append(doc_id), piece.append(number), start.append(at), length.append(size)
-                        ids.append(tokens[at : at + size].tobytes())
+                        ids.append(squeeze(tokens[at : at + size]))
                         at, number = at + size, number + 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
@@ -97,7 +108,10 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFram
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Pieces of all documents with the ``sequence_id`` they share and their ``offset`` in it."""
+    """Pieces of all documents with the ``sequence_id`` they share and their ``offset`` in it.
+
+    ``ids`` are little-endian unsigned 32-bit numbers.
+    """
     spark = docs.sparkSession
     pieces = stored(cut(docs, tokenizer, capacity, end_id), "pieces")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
@@ -132,11 +146,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2)
             sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
             for length in np.unique(lengths):
                 rows = np.flatnonzero(lengths == length)
-                first, ids, offsets = table[length]
+                first, sequences, offsets = table[length]
                 run = np.searchsorted(first, numbers[rows], side="right") - 1
-                sequence[rows], offset[rows] = ids[run] + numbers[rows] - first[run], offsets[run]
-            columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence), pa.array(offset)], ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
+                sequence[rows], offset[rows] = sequences[run] + numbers[rows] - first[run], offsets[run]
+            columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length")]
+            ids = pa.array([unsqueeze(x.as_py()) for x in batch.column("ids")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, ids, pa.array(sequence), pa.array(offset)], ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     return numbered.select("doc_id", "piece", "start", "length", "ids", "_number").mapInArrow(
         place, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
