@@ -19,11 +19,7 @@ from roster_analytics.operators.updates import KEYS, field_writes, latest_state
 from roster_analytics.schema import RATING_COLUMNS
 from roster_analytics.streaming.sinks import UpsertLog
 
-LATE_AFTER = "24 hours"
 LATE_AFTER_SECONDS = 24 * 3600
-# Watermark delay: a row received at most 24 hours after its event time, with up to a few
-# minutes of clock skew, is never behind the watermark when rows arrive in receiving order.
-WATERMARK_DELAY = "25 hours"
 
 
 def _start(df: DataFrame, checkpoint: str, sink, mode: str, available_now: bool) -> StreamingQuery:
@@ -96,31 +92,33 @@ def _delay_seconds() -> F.Column:
     return F.col("received_at").cast("double") - F.col("updated_at").cast("double")
 
 
-def hourly_counts_updates(updates: DataFrame) -> DataFrame:
-    """Distinct non-late updates per (hour of updated_at, change_type); state of closed hours is dropped."""
-    on_time = updates.where(_delay_seconds() <= LATE_AFTER_SECONDS)
-    deduped = on_time.withWatermark("updated_at", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["update_id"])
-    counts = deduped.groupBy(F.window("updated_at", "1 hour"), "change_type").agg(F.count(F.lit(1)).alias("n_updates"))
-    return counts.select(F.col("window.start").alias("window_start"), "change_type", "n_updates")
+def on_time_changes(updates: DataFrame) -> DataFrame:
+    """Id, hour and type of every update that was not late, with the day that its file belongs to."""
+    hour = F.date_trunc("hour", "updated_at")
+    return updates.where(_delay_seconds() <= LATE_AFTER_SECONDS).select(
+        "update_id", hour.alias("window_start"), "change_type", F.to_date(hour).alias("day"))
 
 
 def start_hourly_counts(
     updates: DataFrame, output: str, late_output: str, checkpoint: str, available_now: bool = True
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the hourly counts and the side table of late rows (two queries, two checkpoints)."""
-    log = UpsertLog(output, ["window_start", "change_type"])
-    counts = _start(hourly_counts_updates(updates), os.path.join(checkpoint, "counts"), log.write_batch, "update",
-                    available_now)
+    """Append on-time changes by day, and late rows to a side table (two queries, two checkpoints).
+
+    Both keep no state, so files may arrive in any order and nothing is ever dropped as too old.
+    """
+
+    def append(rows: DataFrame, path: str, name: str, *partitions: str) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").outputMode("append").partitionBy(*partitions)
+        writer = writer.option("checkpointLocation", os.path.join(checkpoint, name))
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start(path)
+
     late = updates.where(_delay_seconds() > LATE_AFTER_SECONDS)
-    writer = (late.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", os.path.join(checkpoint, "late")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return counts, writer.start(late_output)
+    return append(on_time_changes(updates), output, "counts", "day"), append(late, late_output, "late")
 
 
 def hourly_counts_table(spark: SparkSession, output: str) -> DataFrame:
-    return UpsertLog(output, ["window_start", "change_type"]).read(spark).select(
-        "window_start", "change_type", "n_updates")
+    """Distinct on-time updates per hour and change type; redelivered ones count once."""
+    return spark.read.parquet(output).groupBy("window_start", "change_type").agg(F.count_distinct("update_id").alias("n_updates"))
 
 
 # ------------------------------------------------------------------ rating preparation

@@ -37,7 +37,14 @@ class UpsertLog:
 
 def file_stream(spark: SparkSession, folder: str, table_file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, with the schema of the files already there."""
+    """Parquet files arriving in ``folder`` as a stream, with the schema of the files already there.
+
+    ``table_file_glob`` names one table of the folder, a single file or a folder of part files.
+    """
+    if table_file_glob:
+        path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, table_file_glob))
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(path):
+            folder, table_file_glob = os.path.join(folder, table_file_glob), None
     reader = spark.read
     if table_file_glob:
         reader = reader.option("pathGlobFilter", table_file_glob)
