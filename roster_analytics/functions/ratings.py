@@ -2,7 +2,8 @@
 
 The leading ASCII digits are the base. A sign directly after them followed by digits is the
 modifier (absent means 0). Anything later is ignored, and text without a leading ASCII digit
-(empty, `` 71``, ``n/a``, ``+3``, full-width digits) resolves to NULL.
+(empty, `` 71``, ``n/a``, ``+3``, full-width digits) resolves to NULL, and so does a base or
+modifier too large for an int.
 
 Regex extraction is the costly part of resolving tens of columns per row, so the two shapes
 that make up nearly all cells (``70`` and ``70+2``) are recognised with a cheap match and split
@@ -32,7 +33,7 @@ def rating_base_text(c: Column) -> Column:
 def _general(c: Column, modifier_digits: int | None) -> Column:
     base_value = rating_base_text(c).try_cast("int")
     modifier_text = F.nullif(F.regexp_extract(c, _modifier_pattern(modifier_digits), 1), F.lit(""))
-    return F.try_add(base_value, F.coalesce(modifier_text.try_cast("int"), F.lit(0)))
+    return F.when(modifier_text.isNull(), base_value).otherwise(F.try_add(base_value, modifier_text.try_cast("int")))
 
 
 def resolve_rating(c: Column, modifier_digits: int | None = None) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.names import clean_name
 from roster_analytics.operators.counting import distinct_count_by, pick_largest, uniform_group_sizes
 from roster_analytics.operators.dimensions import sized_broadcast
 from roster_analytics.operators.filtering import filter_snapshot
@@ -78,7 +79,7 @@ def club_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct((F.col("year") + 1).alias("year"), F.lit(False).alias("now"), F.lit(True).alias("before")),
     )
     tagged = raw.where(F.col("club").isNotNull()).select(
-        F.trim(F.col("club")).alias("club"), "sofifa_id", F.inline(both))
+        clean_name(F.col("club")).alias("club"), "sofifa_id", F.inline(both))
     per_player = tagged.groupBy("year", "club", "sofifa_id").agg(
         F.max("now").alias("now"), F.max("before").alias("before"))
     counts = per_player.groupBy("year", "club").agg(

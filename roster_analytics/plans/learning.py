@@ -21,7 +21,13 @@ VALUE_FEATURES = ["age", "overall", "potential", "international_reputation", "we
                   *SUMMARY_COLUMNS, *FILLED_DETAIL]
 POSITION_FEATURES = [*SUMMARY_COLUMNS, *FILLED_DETAIL, *POSITION_COLUMNS]
 STYLE_FEATURES = [*SUMMARY_COLUMNS, *FILLED_DETAIL]
-SPLIT_SEED = 11
+SQUAD_ROLES = ["SUB", "RES"]  # on the bench: says nothing about the position that the skills fit
+
+
+def split_players(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """About 80% of the players for training and the others for testing; no player is in both."""
+    held_out = F.pmod(F.xxhash64("sofifa_id"), F.lit(5)) == 0
+    return rows.where(~held_out), rows.where(held_out)
 
 
 def _prepared(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -34,18 +40,18 @@ def overall_from_summary_regression(spark: SparkSession, data_dir: str) -> DataF
 
 
 def player_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on 80% of the rows, log held-out quality, and predict every snapshot row."""
+    """Fit on 80% of the players, log held-out quality, and predict every snapshot row."""
     rows = _prepared(spark, data_dir, ["sofifa_id", "year", "long_name", "value_eur", *VALUE_FEATURES])
-    train, test = rows.where(F.col("value_eur").isNotNull()).randomSplit([0.8, 0.2], seed=SPLIT_SEED)
+    train, test = split_players(rows.where(F.col("value_eur").isNotNull()))
     model = models.value_model(train, VALUE_FEATURES)
     log.info("value model held-out quality: %s", models.value_model_quality(model, test))
     return models.predict_value(model, rows).select("sofifa_id", "year", "long_name", "value_eur", "predicted_value_eur")
 
 
 def position_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from players with a position on the field, and give every row the position that fits its skills."""
     rows = _prepared(spark, data_dir, ["sofifa_id", "year", "long_name", "team_position", *POSITION_FEATURES])
-    labelled = rows.where(F.col("team_position").isNotNull())
-    train, test = labelled.randomSplit([0.8, 0.2], seed=SPLIT_SEED)
+    train, test = split_players(rows.where(F.col("team_position").isNotNull() & ~F.col("team_position").isin(SQUAD_ROLES)))
     model = models.position_model(train, POSITION_FEATURES)
     log.info("position classifier held-out accuracy: %.3f", models.position_accuracy(model, test))
     return models.predict_position(model, rows).select("sofifa_id", "year", "long_name", "team_position",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.names import clean_name
 from roster_analytics.operators.graph import connected_components, pagerank
 from roster_analytics.sources.tables import snapshots
 
@@ -15,7 +16,7 @@ def club_moves(raw: DataFrame) -> DataFrame:
     A player-year counts only when all its rows name one non-NULL club (surrounding white space
     removed).
     """
-    club = F.trim(F.col("club"))
+    club = clean_name(F.col("club"))
     per = raw.groupBy("sofifa_id", "year").agg(
         F.max(club).alias("club"),
         F.count_distinct(club).alias("n_clubs"),

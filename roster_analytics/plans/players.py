@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.names import clean_name
 from roster_analytics.functions.scores import skill_total
 from roster_analytics.operators import cleaning
 from roster_analytics.operators.counting import distinct_count_by, mode_by_distinct, pick_largest
@@ -60,7 +61,7 @@ def skill_change_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame
 def known_club_per_year(raw: DataFrame) -> DataFrame:
     """(sofifa_id, year, club, n_values): the trimmed club, and how many different values
     (NULL counting as one) the player's rows of that year hold."""
-    club = F.trim(F.col("club"))
+    club = clean_name(F.col("club"))
     return raw.groupBy("sofifa_id", "year").agg(
         F.max(club).alias("club"),
         (F.count_distinct(club) + F.max(F.col("club").isNull().cast("int"))).alias("n_values"),
@@ -80,7 +81,7 @@ def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count_distinct("year").alias("n_years"),
-        F.count_distinct(F.trim(F.col("club"))).alias("n_clubs"),
+        F.count_distinct(clean_name(F.col("club"))).alias("n_clubs"),
         F.max("overall").alias("peak_overall"),
         F.min_by("year", F.struct((-F.col("overall")).alias("o"), F.col("year").alias("y"))).alias("peak_year"),
         F.min_by("long_name", F.struct((-F.col("year")).alias("y"), F.col("long_name").alias("n"))).alias("long_name"),

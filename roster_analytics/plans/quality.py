@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.names import clean_name
 from roster_analytics.functions.rules import value_rules
 from roster_analytics.operators.dimensions import sized_broadcast
 from roster_analytics.operators.partitioning import spread
@@ -74,7 +75,7 @@ def unknown_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     names = sized_broadcast(clubs(spark, data_dir).select(F.col("club_name")))
     unknown = per_club.join(names, per_club["club"] == names["club_name"], "left_anti")
     trimmed = names.select(F.col("club_name").alias("_trimmed"), F.lit(True).alias("_hit"))
-    flagged = unknown.join(trimmed, F.trim(unknown["club"]) == trimmed["_trimmed"], "left")
+    flagged = unknown.join(trimmed, clean_name(unknown["club"]) == trimmed["_trimmed"], "left")
     return flagged.select("club", "n_rows", "n_players", F.coalesce(F.col("_hit"), F.lit(False)).alias("trimmed_match"))
 
 
