@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roster_analytics.plans import approximate, learning, network
 from roster_analytics.sources.tables import snapshots
 from tests.compare import duck_rows
+from tests.conftest import data_root
 
 
 @pytest.fixture(scope="module")
@@ -112,13 +117,17 @@ def test_regression_matches_lstsq(spark, small_dir):
         assert got[c] == pytest.approx(v, abs=1e-8)
 
 
-def test_position_classifier_beats_majority(spark, small_dir):
-    df = learning.position_classifier(spark, small_dir)
-    rows = df.where("team_position IS NOT NULL").collect()
-    assert df.count() == snapshots(spark, small_dir).count()
-    majority = max(sum(1 for r in rows if r.team_position == p) for p in {r.team_position for r in rows}) / len(rows)
-    accuracy = sum(1 for r in rows if r.team_position == r.predicted_position) / len(rows)
-    assert accuracy >= majority
+def test_position_classifier_fits_unseen_players(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    df = learning.position_classifier(spark, folder).cache()
+    assert df.count() == snapshots(spark, folder).count()
+    shares = [r["count"] / df.count() for r in df.groupBy("predicted_position").count().collect()]
+    assert max(shares) < 0.5
+    on_field = df.where(F.col("team_position").isNotNull() & ~F.col("team_position").isin(learning.SQUAD_ROLES))
+    rows = learning.split_players(on_field)[1].collect()
+    majority = max(Counter(r.team_position for r in rows).values()) / len(rows)
+    accuracy = sum(r.team_position == r.predicted_position for r in rows) / len(rows)
+    assert accuracy > 1.5 * majority
 
 
 def test_value_model_explains_values(spark, small_dir):

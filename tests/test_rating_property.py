@@ -25,11 +25,16 @@ def expected(text: str | None) -> int | None:
         return None
     modifier = int(m.group(2)) if m.group(2) else 0
     if abs(modifier) > INT_MAX:
-        modifier = 0
+        return None
     total = base + modifier
     return total if -INT_MAX - 1 <= total <= INT_MAX else None
 
 
+def test_modifier_too_large_for_an_int_gives_null(spark):
+    row = spark.createDataFrame([("70+9999999999",)], "x string").select(resolve_rating(F.col("x")).alias("r")).first()
+    assert row["r"] is None
+
+
 texts = st.one_of(
     st.none(),
     st.text(alphabet="0123456789+- .a７", max_size=8),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -114,3 +115,37 @@ def test_refresh_replaces_only_its_year(spark, small_dir):
     prepared = preparation.prepare_players(spark, small_dir).where("year = 2020").collect()
     refreshed = publishing.refresh_snapshot_year(spark, small_dir, 2020, table).collect()
     assert_same_rows(refreshed, [tuple(r) for r in prepared])
+
+
+def test_failed_publication_keeps_the_earlier_copy(spark):
+    table = "roster_test.safe"
+    catalog.publish(spark.createDataFrame([(1, 2019), (2, 2020)], "a int, year int"), table)
+    broken = spark.createDataFrame([(3, 2020)], "a int, year int").withColumn("a", F.raise_error(F.lit("made to fail")).cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.publish(broken, table)
+    assert sorted(r.a for r in spark.table(table).collect()) == [1, 2]
+
+
+def test_refresh_without_rows_drops_the_year(spark):
+    table = "roster_test.emptied"
+    rows = spark.createDataFrame([(1, 2019), (2, 2020)], "a int, year int")
+    catalog.publish(rows, table)
+    catalog.replace_year(rows.where("year = 2019"), 2020, table)
+    assert [r.a for r in spark.table(table).collect()] == [1]
+
+
+def test_refresh_without_a_table_publishes_all_years(spark, small_dir):
+    table = "roster_test.fresh"
+    publishing.refresh_snapshot_year(spark, small_dir, 2020, table)
+    assert spark.table(table).count() == snapshots(spark, small_dir).count()
+
+
+def test_hourly_counts_take_files_in_any_order(spark):
+    folder = tempfile.mkdtemp()
+    for k, day in enumerate(["2020-03-09", "2020-03-01", "2020-03-05", "2020-01-01"]):
+        row = spark.sql(f"select {k}L update_id, 'rating' change_type, timestamp'{day} 10:05:00' updated_at, timestamp'{day} 10:06:00' received_at")
+        row.coalesce(1).write.mode("append").parquet(os.path.join(folder, "feed.parquet"))
+    stream = file_stream(spark, folder, "feed.parquet", max_files_per_trigger=1)  # a table stored as a folder of part files
+    for query in jobs.start_hourly_counts(stream, os.path.join(folder, "out"), os.path.join(folder, "late"), os.path.join(folder, "ck")):
+        query.awaitTermination()
+    assert [r.n_updates for r in jobs.hourly_counts_table(spark, os.path.join(folder, "out")).collect()] == [1] * 4
