@@ -35,7 +35,7 @@ def learn(docs: DataFrame, passages: int = 400, length: int = 500) -> dict[str,
     """Dictionary text of each ``lang``, most common first: up to ``passages`` passages of ``length`` characters.
 
     They come from the documents with the smallest hashes, at random places, so that the sample is
-    bounded and the same on every run.
+    bounded and the same on every run. An id that many rows share gives one passage per language.
     """
     draw = F.xxhash64("doc_id", F.lit(7))
     ranked = Window.partitionBy("lang").orderBy("_draw", "doc_id")
@@ -46,7 +46,7 @@ def learn(docs: DataFrame, passages: int = 400, length: int = 500) -> dict[str,
     place = F.pmod(F.xxhash64("doc_id", F.lit(8)), F.greatest(F.length("text") - length, F.lit(1))).cast("int") + 1
     sample = (
         docs.where("lang is not null and text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
-        .select("lang", "doc_id", F.substring("text", place, F.lit(length)).alias("passage")).collect()
+        .groupBy("lang", "doc_id").agg(F.min(F.substring("text", place, F.lit(length))).alias("passage")).collect()
     )
     common = docs.where("lang is not null and text is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     texts: dict[str, list[str]] = {row["lang"]: [] for row in common}

@@ -5,8 +5,9 @@ also gets the probabilities of the earlier categories. While it learns, these co
 did not see the document (out-of-fold predictions), so that it trusts them as much as they deserve.
 
 Nulls: a null text has no words and gets the scores that no words get; labelled rows with a null
-category or text teach nothing. Repeated labels of a document all count. Without labelled rows every
-score is 0.5. An empty table gives no rows.
+category or text teach nothing. Repeated labels of a document all count; of several texts with one
+id, the first in byte order teaches. Without labelled rows every score is 0.5. An empty table gives
+no rows.
 """
 
 from __future__ import annotations
@@ -80,8 +81,9 @@ def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], s
     def numbers(texts: pa.Array) -> pa.Array:
         return pa.array([words(t.as_py()) for t in texts], pa.list_(pa.int32()))
 
-    known = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    table = known.select("doc_id", numbers("text").alias("words"), *categories).toArrow().sort_by("doc_id")
+    wanted_ids = F.broadcast(chosen.select("doc_id").distinct())
+    known = docs.where("text is not null").join(wanted_ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    table = known.join(F.broadcast(chosen), "doc_id").select("doc_id", numbers("text").alias("words"), *categories).toArrow().sort_by("doc_id")
     rows = [np.asarray(r.values) for r in table.column("words")] if table.num_rows else []
     fold = np.arange(len(rows)) % folds
     earlier, models = np.zeros((len(rows), 0)), []
