@@ -4,28 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """``df`` with exact repeats (every column equal, NULL equal to NULL) counted once.
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row of ``df``: equal for rows that agree in every column (NULL equal to NULL), else different.
 
-    Planned as an aggregation on all columns with a map-side partial step, so copies of one row
-    collapse before the shuffle however many there are.
+    It stands for the row in comparisons, so that 32 bytes cross the network instead of all columns.
     """
-    return df.dropDuplicates()
+    return F.unhex(F.sha2(F.to_json(F.struct(*df.columns)).cast("binary"), 256))
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of ``df`` with exact repeats (every column of ``df`` equal) counted once.
+
+    Only ``columns`` and a digest of the row are shuffled, after a map-side partial step, so copies
+    of one row collapse early however many there are.
+    """
+    return df.select(*columns, row_digest(df).alias("_row")).distinct().drop("_row")
 
 
 def row_copies(df: DataFrame, alias: str = "n_copies") -> DataFrame:
-    """One row per distinct whole row with the number of times it occurs."""
+    """One row, with all columns, per distinct whole row and the number of times it occurs."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(alias))
 
 
 def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys held by more than one different whole row: keys, n_rows (all copies), n_distinct."""
-    copies = row_copies(df, "_copies")
+    copies = df.select(*keys, row_digest(df).alias("_row")).groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = copies.groupBy(*keys).agg(
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )

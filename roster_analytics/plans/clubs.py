@@ -51,7 +51,8 @@ def top_k_job(spark: SparkSession, data_dir: str, k: int = 10, year: int = 2020,
 
 
 def squad_value_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = distinct_rows(snapshots(spark, data_dir)).where(F.col("club").isNotNull())
+    players = snapshots(spark, data_dir).where(F.col("club").isNotNull())
+    rows = distinct_rows(players, ["year", "club", "sofifa_id", "value_eur", "wage_eur"])
     return rows.groupBy("year", "club").agg(
         F.count_distinct("sofifa_id").alias("n_players"),
         F.coalesce(F.sum(F.col("value_eur").cast("bigint")), F.lit(0).cast("bigint")).alias("total_value"),
@@ -60,7 +61,7 @@ def squad_value_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_profile_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = distinct_rows(snapshots(spark, data_dir)).where(F.col("club").isNotNull())
+    rows = distinct_rows(snapshots(spark, data_dir).where(F.col("club").isNotNull()), ["year", "club", "age"])
     return rows.groupBy("year", "club").agg(
         F.avg("age").alias("avg_age"), F.min("age").alias("min_age"), F.max("age").alias("max_age")
     )
@@ -137,7 +138,7 @@ def club_sizes_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def league_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _with_league(spark, data_dir, distinct_rows(snapshots(spark, data_dir)))
+    rows = _with_league(spark, data_dir, distinct_rows(snapshots(spark, data_dir), ["year", "club", "value_eur", "overall"]))
     return rows.groupBy("year", "league_name").agg(
         F.sum(F.col("value_eur").cast("bigint")).alias("total_value"),
         F.avg("overall").alias("avg_overall"),
@@ -155,6 +156,6 @@ def contract_expiry_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overall_histogram_by_position(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
-    rows = distinct_rows(snapshots(spark, data_dir))
+    rows = distinct_rows(snapshots(spark, data_dir), ["year", "team_position", "overall"])
     binned = rows.select("year", "team_position", (F.col("overall") - F.pmod("overall", F.lit(width))).alias("bin"))
     return binned.groupBy("year", "team_position", "bin").agg(F.count(F.lit(1)).alias("n_rows"))

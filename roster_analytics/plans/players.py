@@ -89,7 +89,7 @@ def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prospects_by_potential_gap(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    rows = distinct_rows(snapshots(spark, data_dir)).select(
+    rows = distinct_rows(snapshots(spark, data_dir), ["year", "sofifa_id", "long_name", "overall", "potential"]).select(
         "year", "sofifa_id", "long_name", "overall", "potential", (F.col("potential") - F.col("overall")).alias("gap")
     )
     order = [F.col("gap").desc_nulls_last(), F.col("overall").desc_nulls_last(), F.col("sofifa_id").asc(),
@@ -104,7 +104,7 @@ def overall_percentile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     The cumulative counts run over (year, overall) groups, not rows, so no task ever holds a
     whole year; the histogram is joined back to the rows on (year, overall).
     """
-    rows = distinct_rows(snapshots(spark, data_dir)).select("sofifa_id", "year", "overall")
+    rows = distinct_rows(snapshots(spark, data_dir), ["sofifa_id", "year", "overall"])
     hist = rows.groupBy("year", "overall").agg(F.count(F.lit(1)).alias("n"))
     w_year = Window.partitionBy("year")
     w_cum = Window.partitionBy("year").orderBy(F.col("overall").asc_nulls_last()).rowsBetween(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roster_analytics.functions.names import clean_name
 from roster_analytics.functions.rules import value_rules
+from roster_analytics.operators import cleaning
 from roster_analytics.operators.dimensions import sized_broadcast
-from roster_analytics.operators.partitioning import spread
 from roster_analytics.operators.rows import key_conflicts, row_copies
 from roster_analytics.schema import RAW_SAMPLE_COLUMNS
 from roster_analytics.sources.scratch import new_work_dir
@@ -45,25 +47,27 @@ def flag_rules(raw: DataFrame, keep=("sofifa_id", "year", "long_name")) -> DataF
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flag every raw row against the value rules and write them split by validity.
+    """Flag every raw row against the value rules, set invalid rows aside and prepare the valid ones.
 
-    All columns are written once, partitioned by ``is_valid``: the ``is_valid=true`` part feeds
-    preparation, the ``is_valid=false`` part is the quarantine with its failed rules.
-    Returns the flags read back from the written table.
+    Under ``out_dir``, which must not exist yet, ``flagged`` holds all columns of every row, partitioned by
+    ``is_valid``; its ``is_valid=false`` part is the quarantine with the failed rules. ``prepared`` holds the
+    curated rows made from the valid part. Returns the flags of all rows.
     """
     target = out_dir or new_work_dir(spark, "quarantine")
     flagged = flag_rules(snapshots(spark, data_dir), keep=None)
-    flagged.write.mode("overwrite").partitionBy("is_valid").parquet(target)
-    back = spark.read.parquet(target)
+    flagged.write.partitionBy("is_valid").parquet(os.path.join(target, "flagged"))
+    back = spark.read.parquet(os.path.join(target, "flagged"))
+    valid = back.where(F.col("is_valid").cast("boolean")).drop("failed_rules", "is_valid")
+    cleaning.prepare_players(valid).write.parquet(os.path.join(target, "prepared"))
     return back.select("sofifa_id", "year", "long_name", "failed_rules", F.col("is_valid").cast("boolean").alias("is_valid"))
 
 
 def dedupe_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return row_copies(spread(snapshots(spark, data_dir))).select(*RAW_SAMPLE_COLUMNS, "n_copies")
+    return row_copies(snapshots(spark, data_dir)).select(*RAW_SAMPLE_COLUMNS, "n_copies")
 
 
 def snapshot_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return key_conflicts(spread(snapshots(spark, data_dir)), ["sofifa_id", "year"])
+    return key_conflicts(snapshots(spark, data_dir), ["sofifa_id", "year"])
 
 
 def unknown_clubs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def clubs_by_expiring_contracts_job(spark: SparkSession, data_dir: str, k: int =
 
 
 def largest_clubs_job(spark: SparkSession, data_dir: str, k: int = 6, year: int = 2018) -> DataFrame:
-    """Largest clubs of ``year``, logging whether all clubs are equal in size.
+    """Largest clubs of ``year``, reporting in the log whether all clubs are equal in size.
 
     The per-club counts (one row per club) are checkpointed once and serve both the report and
     the ranking, so the snapshot table is scanned once.
@@ -153,8 +153,8 @@ def largest_clubs_job(spark: SparkSession, data_dir: str, k: int = 6, year: int
     largest_clubs(players, k, year)
     checkpoint_root(spark)
     counts = club_counts(players, year).checkpoint(eager=True)
-    if counts_all_equal(counts):
-        log.info("all clubs of %s hold the same number of players", year)
+    # At warning level, which is shown unless logging is set up otherwise.
+    log.warning("the clubs of %s %s the same number of players", year, "all hold" if counts_all_equal(counts) else "do not all hold")
     return rank_clubs(counts, k)
 
 

@@ -79,14 +79,13 @@ def read_snapshot_csvs(
 
 
 def write_snapshot_csv(df: DataFrame, path: str) -> None:
-    """Write a frame as CSV with a header so that text survives a round trip.
+    """Write a frame as CSV with a header, to a path that must not exist yet, so that text survives a round trip.
 
     NULL is written as an unquoted empty field and empty text as ``""``; fields with commas,
     quotes or line breaks are quoted, and surrounding spaces are kept.
     """
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
