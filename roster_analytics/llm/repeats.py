@@ -8,8 +8,8 @@ place wherever it occurs, so no repeat is missed although most suffixes are neve
 1. Suffixes with the same surroundings as an earlier one repeat it as a whole. This settles all but
    the ends of repeated passages, and suffixes whose first bytes occur once drop out.
 2. The rest get their text. Sampled splitters range-partition them by their leading bytes; each
-   range sorts its suffixes, and the text before them, by multikey quicksort, and neighbours that
-   share enough bytes to both sides repeat each other. Equal leading bytes share a range, so nothing
+   range sorts its suffixes part by part, and the text before them, by multikey quicksort, and
+   neighbours that share enough bytes to both sides repeat each other. Equal leading bytes share a range, so nothing
    is left to compare across boundaries.
 3. Leading bytes with very many different surroundings would fill one range. Their strings are
    compared by digest in an aggregation instead, which spreads any number of them.
@@ -25,6 +25,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from roster_analytics.sources.tables import read_table
 
 GRAM = 32
 CROWD = 100_000  # different surroundings of the same leading bytes that one range may sort
+PART = 30_000  # suffixes that a task sorts at once, or all with the same leading bytes
 
 
 def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -180,10 +182,22 @@ def repeated_spans(texts: DataFrame, length: int, crowd: int = CROWD) -> DataFra
     around = texts.join(open_starts, ROW).mapInArrow(surround, f"{ROW} long, start int, crowded boolean, lead binary, around binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held).sort_by([(ROW, "ascending"), ("start", "ascending")])
+        # Suffixes come in the order of their leading bytes, so a part may end wherever these change.
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if held and sum(b.num_rows for b in held) >= PART and batch.num_rows:
+                table = pa.Table.from_batches(held)
+                cut = pc.index(table.column("lead"), table.column("lead")[-1]).as_py()
+                if cut:
+                    yield compared(table.slice(0, cut))
+                    held = table.slice(cut).to_batches()
+            held.append(batch)
+        table = pa.Table.from_batches(held) if held else None
+        if table is not None and table.num_rows:
+            yield compared(table)
+
+    def compared(table: pa.Table) -> pa.RecordBatch:
+        table = table.sort_by([(ROW, "ascending"), ("start", "ascending")])
         starts = table.column("start").to_numpy()
         before = np.minimum(starts, width - 1)
         left, right = np.zeros((len(starts), width - 1), np.uint8), np.zeros((len(starts), length), np.uint8)
@@ -194,11 +208,11 @@ def repeated_spans(texts: DataFrame, length: int, crowd: int = CROWD) -> DataFra
             left[k, :back], right[k, : after[k]] = data[:back][::-1], data[back:]
         low, high = repeated_around(left, right, before, after, length)
         hit = high > low
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [table.column(ROW).to_numpy()[hit], (starts + low)[hit].astype(np.int32), (starts + high)[hit].astype(np.int32)], [ROW, "low", "high"])
 
     span = f"{ROW} long, low int, high int"
-    ends = around.where("not crowded").drop("crowded").repartitionByRange("lead").mapInArrow(compare, span)
+    ends = around.where("not crowded").drop("crowded").repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(compare, span)
     whole = marks.where("known").select(ROW, F.greatest(F.col("start") - width + 1, F.lit(0)).alias("low"), (F.col("start") + length).alias("high"))
     spans = whole.union(ends)
     if marks.where("crowded").limit(1).count():

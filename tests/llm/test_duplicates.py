@@ -69,9 +69,19 @@ def slow_repeats(texts: list[str | None], length: int) -> list[tuple[bytes, list
     return found
 
 
-@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd):
+@pytest.fixture
+def tiny_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("crowd, part", [(repeats.CROWD, repeats.PART), (repeats.CROWD, 5), (1, 5)])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, tiny_batches, crowd, part):
     monkeypatch.setattr(repeats.repeated_spans, "__defaults__", (crowd,))
+    monkeypatch.setattr(repeats, "PART", part)
     texts = odd_texts(5)
     rng = random.Random(6)
     for _ in range(40):  # passages of about the least length, cut anywhere
