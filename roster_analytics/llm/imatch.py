@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 TERM = re.compile(r"[^\W_]+")
 LEVELS, SUBSETS = 10, 24  # level k keeps a term with probability 2 ** -(k + 1) in each of its subsets
-DRAWN_FROM = 4  # all subsets are drawn from this fraction of the terms, so only these are counted
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SALTS = np.array([xxhash.xxh64_intdigest(b"subset %d" % k) | 1 for k in range(LEVELS * SUBSETS)], np.uint64)
 SPARSE = np.repeat(np.uint64(64) - np.arange(1, LEVELS + 1, dtype=np.uint64), SUBSETS)
@@ -55,8 +54,7 @@ def lexicon(docs: DataFrame, least: float = 0.002, most: float = 0.1) -> bytes:
 
         for batch in batches:
             for text in batch.column(0):
-                hashes = term_hashes(text.as_py())
-                counts.update(hashes[hashes % DRAWN_FROM == 0].tolist())
+                counts.update(term_hashes(text.as_py()).tolist())
                 if len(counts) > 500_000:
                     yield flush()
         yield flush()

@@ -128,6 +128,14 @@ def test_fingerprints_survive_edits(spark):
     assert [bytes.fromhex(r["print"]) for r in sorted(found, key=lambda r: r["doc_id"])] == prints
 
 
+def test_lexicon_holds_every_term_of_the_band(spark):
+    texts = [f"everywhere pair{k // 2} once{k}" for k in range(200)]
+    terms = imatch.lexicon(make(spark, texts), least=0.01, most=0.5)
+    assert terms == imatch.term_hashes(" ".join(f"pair{k}" for k in range(100))).tobytes()
+    prints = [imatch.fingerprint(t, terms) for t in texts]
+    assert prints[::2] == prints[1::2] and len(set(prints)) == 100
+
+
 def test_empty_tables(spark):
     docs = make(spark, ["x"]).limit(0)
     assert simhash.keep_one(docs).count() == 0
