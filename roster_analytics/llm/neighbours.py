@@ -6,7 +6,10 @@ to hold its neighbours: by the squared distances to the cell walls that must be
 vectors found are ranked by the exact inner product.
 
 For the largest inner product the vectors get one more component that makes them equally long, so
-that the nearest vector is the one with the largest product.
+that the nearest vector is the one with the largest product. Only vectors whose lengths differ by
+less than a factor of two are made equally long, so that a few long ones do not crowd the others together.
+
+A query for which the cells hold fewer vectors than wanted is compared with all vectors.
 
 Nulls: vectors that are null, zero, or hold null or non-finite components take no part, nor do
 vectors of another length than the most common one. Equal vectors travel as one, with the ids that can be among the k nearest.
@@ -27,6 +30,7 @@ from roster_analytics.sources.scratch import stored
 from roster_analytics.sources.tables import read_table
 
 BLOCK = 50_000  # distinct vectors of a cell that one task compares
+ASKED = 20_000  # queries that one task compares with all vectors of a block
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -41,19 +45,21 @@ def usable(vectors: DataFrame) -> DataFrame:
 class Grid:
     """``tables`` random grids of ``axes`` directions each, with cells ``width`` wide."""
 
-    def __init__(self, length: int, longest: float, tables: int, axes: int, width: float, seed: int = 5) -> None:
+    def __init__(self, length: int, tables: int, axes: int, width: float, seed: int = 5) -> None:
         draw = np.random.default_rng(seed)
-        self.turn = draw.normal(size=(length + 1, tables * axes)) / (width * longest)
+        self.turn = draw.normal(size=(length + 1, tables * axes)) / width
         self.shift = draw.random(tables * axes)
-        self.shape, self.longest = (tables, axes), longest
+        self.shape = (tables, axes)
+
+    def places(self, vectors: np.ndarray, longest: np.ndarray | None = None) -> np.ndarray:
+        """Coordinates (row, table, axis) in cell widths, of vectors brought to length 1.
 
-    def places(self, vectors: np.ndarray, query: bool) -> np.ndarray:
-        """Coordinates (row, table, axis) in cell widths. Stored vectors are filled up to equal length, queries scaled to it."""
+        Stored vectors are divided by ``longest``, the greatest length in their range, and filled up; queries are scaled.
+        """
         norms = np.linalg.norm(vectors, axis=1)
-        if query:
-            full = np.column_stack([vectors * (self.longest / norms)[:, None], np.zeros(len(vectors))])
-        else:
-            full = np.column_stack([vectors, np.sqrt(np.maximum(self.longest**2 - norms**2, 0))])
+        scaled = vectors / (norms if longest is None else longest)[:, None]
+        filling = np.zeros(len(vectors)) if longest is None else np.sqrt(np.maximum(1 - (norms / longest) ** 2, 0))
+        full = np.column_stack([scaled, filling])
         return (full @ self.turn + self.shift).reshape(-1, *self.shape)
 
 
@@ -119,22 +125,48 @@ def best_in_cells(residents: pd.DataFrame, visitors: pd.DataFrame, k: int) -> pd
     return every[every.groupby("query_id").cumcount() <= k]
 
 
+def best_of_all(distinct: DataFrame, rows: int, queries: DataFrame, asked: int, k: int) -> DataFrame:
+    """(query_id, vec_id, score) of at least the ``k`` + 1 best of all ``rows`` vectors for each of the ``asked`` queries."""
+    parts, blocks = -(-rows // BLOCK), -(-asked // ASKED)
+
+    def dealt(table: DataFrame, key: str, own: str, count: int, other: str, others: int) -> DataFrame:
+        """Each row in one of ``count`` groups, once for each of the ``others``."""
+        return table.withColumn(own, F.pmod(F.xxhash64(key), F.lit(count)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return best_in_cells(*(t.assign(cell=0, point=[x.tobytes() for x in t["embedding"]]) for t in (left, right)), k)
+
+    residents = dealt(distinct.select("embedding", "ids"), "embedding", "part", parts, "block", blocks)
+    visitors = dealt(queries, "query_id", "block", blocks, "part", parts)
+    return residents.groupBy("part", "block").cogroup(visitors.groupBy("part", "block")).applyInPandas(compare, "query_id long, vec_id long, score double")
+
+
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score) of the ``k`` best other vectors in ``found``."""
+    found = found.where("query_id <> vec_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, axes: int = 4, width: float = 1.0, probes: int = 60
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): for each row of ``queries`` the ``k`` found with the largest inner product.
 
-    A query is never its own neighbour; ties go to the smaller vec_id. Cells are ``width`` times
-    the longest vector wide; more tables or probes find more of the true neighbours.
+    A query is never its own neighbour; ties go to the smaller vec_id. It gets fewer than ``k`` rows
+    only if there are no more other vectors. Cells are ``width`` times the longest vector of a range
+    of lengths wide; more tables or probes find more of the true neighbours.
     """
     # Many copies of one vector are gathered in two steps, so that no list is long.
     first_ids = F.slice(F.array_sort(F.collect_list("vec_id")), 1, k + 1)
     parted = usable(vectors).groupBy("embedding", F.pmod(F.xxhash64("vec_id"), F.lit(1024)).alias("_part")).agg(first_ids.alias("ids"))
     merged = F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, k + 1)
-    distinct = stored(parted.groupBy("embedding").agg(merged.alias("ids")), "distinct-vectors")
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    size = distinct.agg(F.max(norm).alias("longest"), F.max(F.size("embedding")).alias("length"), F.count("*").alias("rows")).first()
-    grid = Grid(size["length"] or 1, size["longest"] or 1.0, tables, axes, width)
+    norm = F.greatest(F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)), F.lit(1e-300))
+    distinct = parted.groupBy("embedding").agg(merged.alias("ids")).withColumn("norm", norm).withColumn("range", F.floor(F.log2("norm")))
+    distinct = stored(distinct, "distinct-vectors")
+    ranges = distinct.groupBy("range").agg(F.max("norm").alias("longest"), F.max(F.size("embedding")).alias("length"), F.count("*").alias("rows")).collect()
+    longest, rows = {r["range"]: r["longest"] for r in ranges}, sum(r["rows"] for r in ranges)
+    grid = Grid(max((r["length"] for r in ranges), default=1), tables, axes, width)
     sets = perturbations(axes, probes)
 
     def packed(points: np.ndarray) -> pa.Array:
@@ -144,7 +176,8 @@ def nearest(
         for batch in batches:
             if batch.num_rows:
                 points = np.stack(batch.column(0).to_numpy(zero_copy_only=False))
-                cells, data = cell_ids(np.floor(grid.places(points, False))), packed(points)
+                lengths = np.array([longest[r] for r in batch.column(2).to_pylist()])
+                cells, data = cell_ids(np.floor(grid.places(points, lengths))), packed(points)
                 for table in range(tables):
                     yield pa.RecordBatch.from_arrays([pa.array(cells[:, table]), data, batch.column(1)], ["cell", "point", "ids"])
 
@@ -153,15 +186,16 @@ def nearest(
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
                 points = np.stack(part.column(1).to_numpy(zero_copy_only=False))
-                cells = probed(grid.places(points, True), sets).reshape(len(points), -1)
+                cells = probed(grid.places(points), sets).reshape(len(points), -1)
                 yield pa.RecordBatch.from_arrays([part.column(0), packed(points), pa.array(list(cells), pa.list_(pa.int64()))], ["query_id", "point", "cells"])
 
-    residents = distinct.select("embedding", "ids").mapInArrow(store, "cell long, point binary, ids array<long>")
-    visitors = usable(queries).select(F.col("vec_id").alias("query_id"), "embedding").mapInArrow(ask, "query_id long, point binary, cells array<long>")
+    residents = distinct.select("embedding", "ids", "range").mapInArrow(store, "cell long, point binary, ids array<long>")
+    asking = usable(queries).select(F.col("vec_id").alias("query_id"), "embedding")
+    visitors = asking.mapInArrow(ask, "query_id long, point binary, cells array<long>")
     # A cell with more than BLOCK vectors is cut in slices; there are at most tables * rows / BLOCK such cells.
     full = residents.groupBy("cell").count().where(F.col("count") > BLOCK).select("cell", F.ceil(F.col("count") / BLOCK).cast("int").alias("slices"))
     full = F.broadcast(stored(full, "full-cells"))
-    shards = max(1, tables * size["rows"] // BLOCK)
+    shards = max(1, tables * rows // BLOCK)
     slices = F.coalesce("slices", F.lit(1))
     shard = F.pmod(F.xxhash64("cell", "slice"), F.lit(shards)).alias("shard")
     residents = residents.join(full, "cell", "left").withColumn("slice", F.pmod(F.xxhash64("point"), slices)).select(shard, "cell", "point", "ids")
@@ -173,9 +207,13 @@ def nearest(
         return best_in_cells(left, right.explode("cells").rename(columns={"cells": "cell"}).astype({"cell": "int64"}), k)
 
     found = residents.groupBy("shard").cogroup(visits.groupBy("shard")).applyInPandas(compare, "query_id long, vec_id long, score double")
-    found = found.where("query_id <> vec_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = stored(ranked(found, k), "neighbours")
+    served = found.groupBy("query_id").count().where(F.col("count") >= k).select("query_id")
+    short = stored(asking.join(served, "query_id", "left_anti"), "short-queries")
+    left = short.count()
+    if not left or not rows:
+        return found
+    return found.join(served, "query_id", "left_semi").select(*found.columns).unionByName(ranked(best_of_all(distinct, rows, short, left, k), k))
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,30 @@ def test_nearest_vectors(spark, monkeypatch):
     assert set(found) == set(range(0, 900, 20)) and hits >= 0.9 * 450
 
 
+def test_every_query_gets_all_it_can(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 7)
+    monkeypatch.setattr(neighbours, "ASKED", 4)
+    points = np.concatenate([np.eye(8), -np.eye(8)])  # at right angles or opposite to each other
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found: dict[int, list] = {}
+    for r in neighbours.nearest(vectors, vectors).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == {q: [int(v) for v in np.lexsort((np.arange(16), -(points @ points[q]))) if v != q] for q in range(16)}
+
+
+def test_one_long_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(900, 16))
+    points[7] *= 10_000
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found: dict[int, set] = {q: set() for q in range(0, 900, 20)}
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=10).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    assert {len(v) for v in found.values()} == {10}
+    hits = sum(len(found[q] & set([int(v) for v in np.argsort(-(points @ points[q])) if v != q][:10])) for q in found)
+    assert hits >= 0.9 * 450
+
+
 def test_empty_tables(spark):
     docs = make(spark, ["x"]).limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
