@@ -30,7 +30,7 @@ from roster_analytics.sources.scratch import stored
 from roster_analytics.sources.tables import read_table
 
 BLOCK = 50_000  # distinct vectors of a cell that one task compares
-ASKED = 20_000  # queries that one task compares with all vectors of a block
+ASKED = 20_000  # queries that one task compares with its vectors
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -196,17 +196,20 @@ def nearest(
     full = residents.groupBy("cell").count().where(F.col("count") > BLOCK).select("cell", F.ceil(F.col("count") / BLOCK).cast("int").alias("slices"))
     full = F.broadcast(stored(full, "full-cells"))
     shards = max(1, tables * rows // BLOCK)
+    blocks = max(1, -(-asking.count() // ASKED))  # each block of queries meets its own copy of a shard
     slices = F.coalesce("slices", F.lit(1))
     shard = F.pmod(F.xxhash64("cell", "slice"), F.lit(shards)).alias("shard")
     residents = residents.join(full, "cell", "left").withColumn("slice", F.pmod(F.xxhash64("point"), slices)).select(shard, "cell", "point", "ids")
+    residents = residents.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     visits = visitors.withColumn("cell", F.explode("cells")).join(full, "cell", "left").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), (slices - 1).cast("long"))))
     # A query travels once to each shard, with all its cells there.
     visits = visits.groupBy("query_id", "point", shard).agg(F.collect_set("cell").alias("cells"))
+    visits = visits.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return best_in_cells(left, right.explode("cells").rename(columns={"cells": "cell"}).astype({"cell": "int64"}), k)
 
-    found = residents.groupBy("shard").cogroup(visits.groupBy("shard")).applyInPandas(compare, "query_id long, vec_id long, score double")
+    found = residents.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block")).applyInPandas(compare, "query_id long, vec_id long, score double")
     found = stored(ranked(found, k), "neighbours")
     served = found.groupBy("query_id").count().where(F.col("count") >= k).select("query_id")
     short = stored(asking.join(served, "query_id", "left_anti"), "short-queries")

@@ -89,6 +89,22 @@ def test_every_query_gets_all_it_can(spark, monkeypatch):
     assert found == {q: [int(v) for v in np.lexsort((np.arange(16), -(points @ points[q]))) if v != q] for q in range(16)}
 
 
+def test_no_task_compares_all_queries(spark, monkeypatch, tmp_path):
+    compare = neighbours.best_in_cells
+
+    def noted(residents, visitors, k):
+        (tmp_path / f"{visitors['query_id'].nunique()}-{len(residents)}-{np.random.default_rng().integers(1 << 60)}").touch()
+        return compare(residents, visitors, k)
+
+    monkeypatch.setattr(neighbours, "ASKED", 50)
+    monkeypatch.setattr(neighbours, "best_in_cells", noted)
+    points = np.random.default_rng(6).normal(size=(400, 8))
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(vectors, vectors, k=5).count() == 2000
+    asked = [int(f.name.split("-")[0]) for f in tmp_path.iterdir()]
+    assert asked and max(asked) < 100
+
+
 def test_one_long_vector_hides_no_neighbours(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(900, 16))
