@@ -8,7 +8,7 @@ Documents that hold a large part of their source's target are drawn first; the o
 what these took too much or too little.
 
 Nulls: a null text has no words; a null ``source`` is a source of its own; rows with the same
-``doc_id`` (null included) are one document, taken together. An empty table gives an empty mix.
+``doc_id`` (null included) are documents of their own. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roster_analytics.llm.common import WORD, matching, positions
+from roster_analytics.llm.common import ROW, WORD, keyed, matching, positions
 from roster_analytics.sources.tables import read_table
 
 
@@ -63,17 +63,15 @@ def _nearest_offset(placed: DataFrame, rate: F.Column, goal: F.Column, seed: int
 def plan_mix(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 42, draws: int = 16, large: float = 0.02
 ) -> DataFrame:
-    """One row per document: doc_id, source, size (words), source_size, target and copies in the mix.
+    """One row per document: its number (see :func:`keyed`), doc_id, source, size (words), source_size, target and copies in the mix.
 
     The random offset is the best of ``draws`` seeded ones, so reruns with the same ``seed`` agree.
     Documents longer than ``large`` of their source's target are drawn before the others.
     """
-    sizes = (
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-        .groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size"))
-        .withColumn("_draw", F.xxhash64("doc_id", F.lit(seed)))
-    )
-    placed = positions(sizes, ["size", "_draw", "doc_id"], within=["source"])
+    numbered = docs if ROW in docs.columns else keyed(docs.select("doc_id", "source", "text"))
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = numbered.select(ROW, "doc_id", "source", words.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("_draw"))
+    placed = positions(sizes, ["size", "_draw", ROW], within=["source"])
     placed = matching(placed, source_targets(placed, weights, most), ["source"])
     is_large = F.col("size") > large * F.col("target")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -86,13 +84,14 @@ def plan_mix(
     rest_rate = F.when(F.col("_small") > 0, F.least(F.greatest(rest / F.col("_small"), F.lit(0.0)), F.lit(float(most)))).otherwise(0.0)
     second = _nearest_offset(placed.where(~is_large), rest_rate, rest, seed + 1, draws)
     copies = F.when(is_large, _copies(rate, F.col("_first_offset"))).otherwise(_copies(rest_rate, F.col("_offset")))
-    return matching(placed, second, ["source"], "left").select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    return matching(placed, second, ["source"], "left").select(ROW, "doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as :func:`plan_mix` takes it, with the columns of ``docs``."""
-    taken = plan_mix(docs, **options).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    return matching(docs, taken, ["doc_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    numbered = keyed(docs)
+    taken = plan_mix(numbered, **options).where("copies > 0").select(ROW, F.col("copies").alias("_copies"))
+    return matching(numbered, taken, [ROW]).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,15 @@ def test_mix_meets_targets(spark):
     assert mixed == Counter({k: n for k, n in copies.items() if n})
 
 
+def test_mix_keeps_rows_with_the_same_id_apart(spark):
+    texts = [f"{'word ' * (1 + k % 7)}{k}" for k in range(300)]
+    docs = make(spark, texts, ids=[None if k % 3 else 7 for k in range(300)], sources=["abc"[k // 100] for k in range(300)])
+    rows = mixing.plan_mix(docs).collect()
+    assert Counter((r["source"], r["size"]) for r in rows) == Counter(("abc"[k // 100], 2 + k % 7) for k in range(300))
+    mixed = Counter(r["source"] for r in mixing.mix_sources(docs).collect())
+    assert mixed == sum((Counter({r["source"]: r["copies"]}) for r in rows), Counter())
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, size long")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes, (5, 2, 1), 3.0).collect()}
