@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from roster_analytics.sources.scratch import stored
 
@@ -46,9 +47,11 @@ def positions(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (),
 def keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ``ROW``, a unique long in the order of ``doc_id``.
 
-    It is ``doc_id`` itself if that is unique and never null. Otherwise rows are numbered in the
-    order of ``doc_id`` (null first) and text, so that repeated ids stay documents of their own.
+    It is ``doc_id`` itself if that is a whole number, unique and never null. Otherwise rows are numbered
+    in the order of ``doc_id`` (null first) and text, so that repeated ids stay documents of their own.
     """
+    if not isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        return positions(docs, ["doc_id", "text"], name=ROW)
     doubtful = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count()
     if not doubtful:
         return docs.withColumn(ROW, F.col("doc_id").cast("long"))
