@@ -32,7 +32,7 @@ TURN = re.compile(r"\[INST\] (.*?) \[/INST\](.*?)</s>", re.DOTALL)
 
 def escape(text: str) -> str:
     """``text`` with a backslash more inside each control string, so that none is left."""
-    return PLAIN.sub(r"\1\\\2", text)
+    return PLAIN.sub(r"\1\\\2", text) if "INST]" in text or "/s>" in text else text
 
 
 def unescape(text: str) -> str:
@@ -49,27 +49,36 @@ def read(formatted: str) -> list[Turn]:
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-def locate(render: Callable[[Sequence[Turn]], str], turns: Sequence[Turn]) -> tuple[str, list[Span], list[Span]] | None:
-    """The rendered chat, the span of each turn and that of each text; None if the template does not let them be found."""
+def locate(render: Callable[[Sequence[Turn]], str], turns: Sequence[Turn], roles: Collection[str]) -> tuple[str, list[Span], list[Span]] | None:
+    """The rendered chat, the span of each turn and that of each text of ``roles``; None if the template does not let them be found."""
     before, whole, texts = "", [], []
     for k, (role, _) in enumerate(turns):
         now = render(turns[: k + 1])
-        first, second = (render([*turns[:k], (role, letter)]) for letter in "AB")
-        if not (now.startswith(before) and first.startswith(before) and len(first) == len(second)):
-            return None
-        differ = [i for i in range(len(before), len(first)) if first[i] != second[i]]
-        if len(differ) != 1:
-            return None
-        low, closing = differ[0], first[differ[0] + 1 :]
-        high = len(now) - len(closing)
-        if high < low or now[len(before) : low] != first[len(before) : low] or now[high:] != closing:
+        if not now.startswith(before):
             return None
         whole.append((len(before), len(now)))
-        texts.append((low, high))
+        if role in roles:
+            span = _text_span(render, turns[: k + 1], before, now)
+            if not span:
+                return None
+            texts.append(span)
         before = now
     return before, whole, texts
 
 
+def _text_span(render: Callable[[Sequence[Turn]], str], turns: Sequence[Turn], before: str, now: str) -> Span | None:
+    """Where ``now`` holds the last turn's text: two other texts of one letter show the marks around it."""
+    first, second = (render([*turns[:-1], (turns[-1][0], letter)]) for letter in "AB")
+    if not first.startswith(before) or len(first) != len(second):
+        return None
+    differ = [i for i in range(len(before), len(first)) if first[i] != second[i]]
+    if len(differ) != 1:
+        return None
+    low, closing = differ[0], first[differ[0] + 1 :]
+    high = len(now) - len(closing)
+    return (low, high) if low <= high and now[len(before) : low] == first[len(before) : low] and now[high:] == closing else None
+
+
 SPANS = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
 
 
@@ -88,10 +97,10 @@ def format_chats(
         formatted, spans, loss = [], [], []
         for chat in chats:
             turns = [(t["role"] or "", t["text"] or "") for t in chat.as_py()]
-            found = locate(render, turns)
+            found = locate(render, turns, learnt_roles)
             formatted.append(found[0] if found else render(turns))
             spans.append([{"low": a, "high": b} for a, b in found[1]] if found else None)
-            loss.append([{"low": a, "high": b} for (a, b), (role, _) in zip(found[2], turns) if role in learnt_roles] if found else None)
+            loss.append([{"low": a, "high": b} for a, b in found[2]] if found else None)
         return pa.StructArray.from_arrays(
             [pa.array(formatted, pa.string()), pa.array(spans, SPANS), pa.array(loss, SPANS), pa.array([s is not None for s in spans], pa.bool_())],
             ["formatted", "turns", "loss", "traced"])

@@ -20,7 +20,7 @@ def test_any_text_comes_back():
     rng = random.Random(1)
     for _ in range(3000):
         turns = [(odd_text(rng), odd_text(rng)) for _ in range(rng.randint(0, 4))]
-        formatted, whole, texts = chat.locate(chat.instruct, turns)
+        formatted, whole, texts = chat.locate(chat.instruct, turns, {role for role, _ in turns})
         assert chat.read(formatted) == turns
         assert [chat.unescape(formatted[a:b]) for a, b in texts] == [text for _, text in turns]
         assert "".join(formatted[a:b] for a, b in whole) == formatted
@@ -29,15 +29,16 @@ def test_any_text_comes_back():
 def test_templates_that_cannot_be_traced():
     turns = [("user", "first"), ("assistant", "second"), ("user", "third")]
     plain = lambda said: "".join(f"{role}: {text}\n" for role, text in said)
-    assert chat.locate(plain, turns)[2] == [(6, 11), (23, 29), (36, 41)]
+    assert chat.locate(plain, turns, {"user", "assistant"})[2] == [(6, 11), (23, 29), (36, 41)]
+    assert chat.locate(plain, turns, {"assistant"})[2] == [(23, 29)]
     shortened = lambda said: "".join(f"{role}: {text if k == len(said) - 1 else '...'}\n" for k, (role, text) in enumerate(said))
     counted = lambda said: f"{len(said)} turns\n{plain(said)}"
     silent = lambda said: "".join(f"{role}\n" for role, _ in said)
     doubled = lambda said: "".join(f"{role}: {text} {text}\n" for role, text in said)
     for template in (shortened, counted, silent, doubled):
-        assert chat.locate(template, turns) is None
+        assert chat.locate(template, turns, {"user", "assistant"}) is None
     trimmed = lambda said: "".join(f"<{text.strip()}>" for _, text in said)
-    assert chat.locate(trimmed, [("user", "  a  "), ("user", " ")]) == ("<a><>", [(0, 3), (3, 5)], [(1, 2), (4, 4)])
+    assert chat.locate(trimmed, [("user", "  a  "), ("user", " ")], {"user"}) == ("<a><>", [(0, 3), (3, 5)], [(1, 2), (4, 4)])
 
 
 def test_chats_match_their_rows(spark):
