@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Sequence
+from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -39,9 +40,16 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1\2", text)
 
 
+def _marked(role: str, text: str) -> str:
+    return f"[INST] {escape(role)} [/INST]{escape(text)}</s>"
+
+
+_short_marked = lru_cache(maxsize=4096)(_marked)  # a chat's turns are rendered again with every later one
+
+
 def instruct(turns: Sequence[Turn]) -> str:
     """The template of this library: ``[INST] role [/INST]text</s>`` for every turn."""
-    return "".join(f"[INST] {escape(role)} [/INST]{escape(text)}</s>" for role, text in turns)
+    return "".join([_short_marked(role, text) if len(role) + len(text) < 2000 else _marked(role, text) for role, text in turns])
 
 
 def read(formatted: str) -> list[Turn]:
