@@ -13,22 +13,26 @@ Repeated rows are predicted alike. Without any labelled row every text is ``und`
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roster_analytics.llm.common import ROW, keyed
+from roster_analytics.sources.scratch import stored
 from roster_analytics.sources.tables import read_table
 
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LEAST_SCORE = 0.002
+WORDS = re.compile(r"[^\W\d_]+")  # letters, and signs such as ½ or ² that count as numbers
 
 
 def words_of(text: str) -> bytes:
     """The different words of ``text`` in lower case, in the order of their first use."""
-    return f" {' '.join(dict.fromkeys(LETTERS.findall(text.lower())))} ".encode()
+    words = dict.fromkeys(WORDS.findall(text.lower()))
+    return f" {' '.join(w if w.isalpha() else ''.join(filter(str.isalpha, w)) for w in words)} ".encode()
 
 
 def learn(docs: DataFrame, passages: int = 400, length: int = 500) -> dict[str, bytes]:
@@ -76,8 +80,8 @@ class Identifier:
         return self.languages[best], 1 - sizes[best] / second if second else 1.0
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_score: float = 0.002) -> DataFrame:
-    """``docs`` with lang_pred, score (0 to 1) and rejected: whether the best language is not clearly ahead."""
+def predictor(dictionaries: dict[str, bytes]) -> Callable[[str], Column]:
+    """A function from a text column to the struct (lang, score)."""
 
     @F.arrow_udf("lang string, score double")
     def predicted(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -87,13 +91,32 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_score: float
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang", "score"])
 
+    return predicted
+
+
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_score: float = LEAST_SCORE) -> DataFrame:
+    """``docs`` with lang_pred, score (0 to 1) and rejected: whether the best language is not clearly ahead.
+
+    Columns of these names are replaced; :func:`keep_known` leaves every column as it is.
+    """
     return (
-        docs.withColumn("_found", predicted("text"))
+        docs.withColumn("_found", predictor(dictionaries)("text"))
         .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score"), "rejected": F.col("_found.score") < least_score})
         .drop("_found")
     )
 
 
+def keep_known(docs: DataFrame, dictionaries: dict[str, bytes], least_score: float = LEAST_SCORE) -> DataFrame:
+    """``docs`` without the rows that :func:`identify` rejects.
+
+    Only ids and texts pass through the prediction, so that no task holds whole rows for it.
+    """
+    docs = keyed(docs)
+    found = docs.select(ROW, predictor(dictionaries)("text")["score"].alias("_score"))
+    rejected = stored(found.where(F.col("_score") < least_score).select(ROW), "rejected")
+    return docs.join(rejected, ROW, "left_anti").drop(ROW)
+
+
 def held_out() -> F.Column:
     """Whether a document is kept from learning, by its id: about a third are."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -5,7 +5,7 @@ ones however many documents there are. So the packing is solved on the count of
 length: for one sequence at a time, a subset-sum table held in the bits of an integer finds the
 fullest combination of the lengths that are left, starting from the longest, and that combination
 is used as often as its lengths last. Pieces then take their places by their number among the
-pieces of their length.
+pieces of their length. Pieces as long as a sequence need no partner and get one where they are.
 
 Nulls: a null text is an empty one, which still has its end token. Repeated rows are packed each.
 An empty table gives no rows.
@@ -22,12 +22,13 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roster_analytics.llm.tokenizer import encoder, read_vocabulary
 from roster_analytics.sources.scratch import stored
 from roster_analytics.sources.tables import read_table
 
-ROWS_A_TASK = 500_000
+ROWS_A_TASK = 100_000
 
 
 def squeeze(tokens: np.ndarray) -> bytes:
@@ -92,19 +93,23 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFram
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
                 doc, piece, start, length, ids = [], [], [], [], []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                for row, text in enumerate(part.column(1).to_pylist()):
                     tokens = np.array([*encode(text or ""), end_id], dtype="<u4")
                     at, number = 0, 0
                     while at < len(tokens):
                         size = (len(tokens) - at - 1) % capacity + 1
-                        doc.append(doc_id), piece.append(number), start.append(at), length.append(size)
+                        doc.append(row), piece.append(number), start.append(at), length.append(size)
                         ids.append(squeeze(tokens[at : at + size]))
                         at, number = at + size, number + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
+                    [part.column(0).take(pa.array(doc, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, _with_id(docs, "piece int, start long, length long, ids binary"))
+
+
+def _with_id(docs: DataFrame, columns: str) -> StructType:
+    return StructType([docs.schema["doc_id"], *StructType.fromDDL(columns)])
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -114,7 +119,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2)
     """
     spark = docs.sparkSession
     pieces = stored(cut(docs, tokenizer, capacity, end_id), "pieces")
-    counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
+    full, pieces = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
+    counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # fewer than `capacity` rows
     # Pieces of one length are numbered by several tasks if there are many of them.
     slices = {k: -(-n // ROWS_A_TASK) for k, n in counts.items()}
     of_length = F.element_at(F.lit([slices.get(k, 1) for k in range(1, capacity + 1)]), F.col("length").cast("int"))
@@ -149,12 +155,20 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2)
                 first, sequences, offsets = table[length]
                 run = np.searchsorted(first, numbers[rows], side="right") - 1
                 sequence[rows], offset[rows] = sequences[run] + numbers[rows] - first[run], offsets[run]
-            columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length")]
-            ids = pa.array([unsqueeze(x.as_py()) for x in batch.column("ids")], pa.binary())
-            yield pa.RecordBatch.from_arrays([*columns, ids, pa.array(sequence), pa.array(offset)], ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
+            yield of_sequence(batch, sequence, offset)
+
+    def place_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield of_sequence(batch, batch.column("_number").to_numpy(), np.zeros(batch.num_rows, np.int64))
+
+    def of_sequence(batch: pa.RecordBatch, sequence: np.ndarray, offset: np.ndarray) -> pa.RecordBatch:
+        ids = pa.array([unsqueeze(x.as_py()) for x in batch.column("ids")], pa.binary())
+        columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length")]
+        return pa.RecordBatch.from_arrays([*columns, ids, pa.array(sequence), pa.array(offset)], ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
-    return numbered.select("doc_id", "piece", "start", "length", "ids", "_number").mapInArrow(
-        place, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
+    placed = _with_id(docs, "piece int, start long, length long, ids binary, sequence_id long, offset long")
+    alone = full.withColumn("_number", F.monotonically_increasing_id() + first_id)
+    return numbered.select("doc_id", "piece", "start", "length", "ids", "_number").mapInArrow(place, placed).union(alone.mapInArrow(place_alone, placed))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,8 +237,8 @@ def _repeated_in_crowds(around: DataFrame, length: int, width: int) -> DataFrame
     return strings.join(first, "digest").where(F.struct(ROW, "low") > F.col("first")).select(ROW, "low", (F.col("low") + length).alias("high"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``docs`` with kept (the remaining bytes) and removed (start and end of each removed stretch of bytes)."""
+def _stripped(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` without ``text`` but with the struct ``_found``: kept and removed, as :func:`remove_repeats` gives them."""
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
@@ -266,7 +266,15 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     spans = repeated_spans(docs.select(ROW, "_packed"), length).groupBy(ROW).agg(F.collect_list(F.struct("low", "high")).alias("_spans"))
     # Texts travel compressed.
     found = docs.drop("text").join(spans, ROW, "left").withColumn("_found", strip("_packed", "_spans"))
-    return found.select(*(c for c in docs.columns if c not in {"text", "_packed", ROW}), "_found.kept", "_found.removed")
+    return found.select(*(c for c in docs.columns if c not in {"text", "_packed", ROW}), "_found")
+
+
+def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` with kept (the remaining bytes) and removed (start and end of each removed stretch of bytes).
+
+    They take the place of ``text`` and of columns that have these names.
+    """
+    return _stripped(docs.drop("kept", "removed"), length).select(*(c for c in docs.columns if c not in {"text", "kept", "removed"}), "_found.*")
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -276,8 +284,8 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     def readable(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
 
-    columns = [readable("kept").alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    return remove_repeats(docs, length).select(*columns)
+    columns = [readable("_found.kept").alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    return _stripped(docs, length).select(*columns)
 
 
 def remove_document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Sharding by histogram sort: shards of near equal bytes in the order of a content key.
 
-The key is the hash of the text followed by the hash of the document id, as hexadecimal text.
+The key is the hash of the text followed by that of the document's own number, as hexadecimal text.
 Rounds of one aggregation each count the exact bytes below candidate boundaries; cells that hold a
-shard boundary, or more than a task's share, are divided again until the boundaries are within the
-tolerance. Then the documents move once. Equal texts are neighbours, so a group of copies stays in
-one shard unless the group itself is larger than the tolerance allows.
+shard boundary are divided again until the boundaries are within the tolerance. Then the documents
+move once, in key order, and any number of tasks gives them their slots. Equal texts are neighbours, so a group of copies stays in one shard
+unless the group itself is larger than the tolerance allows.
 
 Nulls: a null text counts no bytes. Every document also counts one byte, so empty texts spread too.
 Repeated rows stay separate documents. An empty table gives no rows.
@@ -14,35 +14,31 @@ from __future__ import annotations
 
 import bisect
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.llm.common import ROW, keyed, positions
 from roster_analytics.sources.scratch import stored
 from roster_analytics.sources.tables import read_table
 
 DIGITS = 3  # 4,096 candidate boundaries for each cell that a round divides
 
 
-def _key() -> F.Column:
-    return F.concat(F.lpad(F.hex(F.xxhash64("text")), 16, "0"), F.lpad(F.hex(F.xxhash64("doc_id")), 16, "0"))
-
-
-def _cells(keys: DataFrame, shards: int, ranges: int, tolerance: float) -> list[tuple[str, int, int]]:
-    """Cells (first key, bytes, rows) in key order, fine enough to cut ``shards`` equal shards and ``ranges`` tasks."""
-    settled: list[tuple[str, int, int]] = []
+def _cells(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[str, int]]:
+    """Cells (first key, bytes) in key order, fine enough to cut ``shards`` equal shards."""
+    settled: list[tuple[str, int]] = []
     length, total = DIGITS, 0
     open_keys = keys
     while True:
         counted = open_keys.groupBy(F.substring("_key", 1, length).alias("cell")).agg(F.sum("_size"), F.count("*")).collect()
         fresh = {r[0] for r in counted if len(r[0]) == length and r[2] > 1}
-        cells = sorted([*settled, *((r[0], r[1], r[2]) for r in counted)])
-        total = total or sum(size for _, size, _ in cells)
+        cells = sorted([*settled, *((r[0], r[1]) for r in counted)])
+        total = total or sum(size for _, size in cells)
         slack, below, divide = tolerance * total / shards, 0, set()
-        for cell, size, _ in cells:
+        for cell, size in cells:
             next_cut = (int((below + slack) * shards / total) + 1) * total / shards
-            if cell in fresh and (size > 2 * total / ranges or next_cut < min(below + size - slack, total)):
+            if cell in fresh and next_cut < min(below + size - slack, total):
                 divide.add(cell)
             below += size
         if not divide:
@@ -55,38 +51,23 @@ def _cells(keys: DataFrame, shards: int, ranges: int, tolerance: float) -> list[
 def shard(docs: DataFrame, shards: int = 8, tolerance: float = 0.005) -> DataFrame:
     """``docs`` with size (UTF-8 bytes plus 1), shard (from 0) and slot (gapless from 0 in its shard).
 
-    Boundaries miss equal bytes by at most ``tolerance`` of a shard, or by one document.
+    They replace columns of these names. Boundaries miss equal bytes by at most ``tolerance`` of a
+    shard, or by one document.
     """
-    spark = docs.sparkSession
-    sized = docs.withColumns({"size": (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long"), "_key": _key()})
-    keys = stored(sized.select("_key", F.col("size").alias("_size")), "shard-keys")
-    ranges = max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cells = _cells(keys, shards, ranges, tolerance)
-    total, below, rows_before = sum(c[1] for c in cells), 0, 0
-    starts: list[tuple[str, int, int]] = []  # first key, shard and slot of each range that one task numbers
-    held = 0
-    for first, size, rows in cells:
-        number = min(shards - 1, int((below + size / 2) * shards / total))
-        if not starts or starts[-1][1] != number:
-            rows_before = 0
-        if not starts or starts[-1][1] != number or held + size > total / ranges:
-            starts.append((first, number, rows_before))
-            held = 0
-        below, rows_before, held = below + size, rows_before + rows, held + size
-    firsts = np.array([s[0] for s in starts], dtype=object)
+    docs = keyed(docs.drop("size", "shard", "slot"))
+    key = F.concat(F.lpad(F.hex(F.xxhash64("text")), 16, "0"), F.lpad(F.hex(F.xxhash64(ROW)), 16, "0"))
+    sized = docs.withColumns({"size": (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long"), "_key": key})
+    cells = _cells(stored(sized.select("_key", F.col("size").alias("_size")), "shard-keys"), shards, tolerance)
+    total, below, cuts = sum(size for _, size in cells), 0, []  # first key of each shard but the first
+    for first, size in cells:
+        cuts += [first] * (min(shards - 1, int((below + size / 2) * shards / total)) - len(cuts))
+        below += size
 
     @F.pandas_udf("int")
-    def range_of(key: pd.Series) -> pd.Series:
-        return pd.Series([bisect.bisect_right(firsts, k) - 1 for k in key], dtype="int32")
-
-    at = lambda k, kind: F.element_at(F.lit([s[k] for s in starts] or [0]).cast(f"array<{kind}>"), F.col("_range") + 1)
-    in_range = Window.partitionBy("_range").orderBy("_key", "doc_id", "text")
-    return (
-        sized.withColumn("_range", range_of("_key"))
-        .withColumn("slot", F.row_number().over(in_range) - 1 + at(2, "long"))
-        .withColumn("shard", at(1, "int"))
-        .drop("_range", "_key")
-    )
+    def shard_of(keys: pd.Series) -> pd.Series:
+        return pd.Series([bisect.bisect_right(cuts, key) for key in keys], dtype="int32")
+
+    return positions(sized.withColumn("shard", shard_of("_key")), ["_key"], within=["shard"], name="slot").drop("_key", ROW)
 
 
 def write_shards(docs: DataFrame, path: str, **options) -> None:

@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roster_analytics.llm.common import ROW, keyed
 from roster_analytics.operators.graph import connected_components
@@ -56,15 +57,16 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(row id, fingerprint) of ``docs``; the fingerprint's bits are those of a signed long."""
+    """(row id, doc_id, fingerprint) of ``docs``; the fingerprint's bits are those of a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(2).cast(pa.binary())
             found = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], [ROW, "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))], [ROW, "doc_id", "fingerprint"])
 
-    return docs.select(ROW, "text").mapInArrow(run, f"{ROW} long, fingerprint long")
+    kind = StructType([StructField(ROW, LongType()), docs.schema["doc_id"], StructField("fingerprint", LongType())])
+    return docs.select(ROW, "doc_id", "text").mapInArrow(run, kind)
 
 
 def _parts(prints: np.ndarray) -> np.ndarray:
@@ -171,21 +173,25 @@ def link(prints: DataFrame, bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
-    """(row id, fingerprint, component_id) of ``docs`` as :func:`keyed` returns them.
+    """(row id, doc_id, fingerprint, component, component_id) of ``docs`` as :func:`keyed` returns them.
 
-    ``component_id`` is the smallest row id that can be reached over fingerprints at most ``bits`` bits apart.
+    ``component`` is the smallest row id that can be reached over fingerprints at most ``bits`` bits
+    apart, ``component_id`` the smallest ``doc_id``; it is null only where the whole group has no id.
     """
     marks = stored(fingerprints(docs, shingle), "fingerprints")
-    prints = stored(marks.groupBy("fingerprint").agg(F.min(ROW).alias("first")), "distinct-fingerprints")
+    prints = stored(marks.groupBy("fingerprint").agg(F.min(ROW).alias("first"), F.min("doc_id").alias("least_id")), "distinct-fingerprints")
     groups = connected_components(stored(link(prints, bits), "fingerprint-links")).withColumnRenamed("node", "first")
-    named = prints.join(groups, "first", "left").select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return marks.join(named, "fingerprint")
+    linked = prints.join(groups, "first")
+    least = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = linked.join(least, "component").select("fingerprint", "component", "component_id")
+    alone = prints.join(groups, "first", "left_anti").select("fingerprint", F.col("first").alias("component"), F.col("least_id").alias("component_id"))
+    return marks.join(named.union(alone), "fingerprint")
 
 
 def keep_one(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without near-duplicates: of each linked group, the row with the smallest id stays."""
     docs = keyed(docs)
-    kept = near_duplicates(docs, **options).where(F.col(ROW) == F.col("component_id")).select(ROW)
+    kept = near_duplicates(docs, **options).where(F.col(ROW) == F.col("component")).select(ROW)
     return docs.join(kept, ROW, "left_semi").drop(ROW)
 
 
@@ -193,4 +199,4 @@ def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document id in its group of near-duplicates."""
     found = near_duplicates(keyed(read_table(spark, data_dir, "documents").select("doc_id", "text")))
     return found.select(
-        F.col(ROW).alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

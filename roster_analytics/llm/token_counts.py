@@ -23,6 +23,7 @@ from roster_analytics.sources.tables import read_table
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 400_000  # word counts that a task keeps
+SHORT = 40  # characters of the longest words whose counts are remembered
 
 
 def read_pieces(path: str) -> tuple[tuple[str, float], ...]:
@@ -73,9 +74,11 @@ class TokenCounter:
         for word in text.replace(SPACE, " ").split(" "):
             found = known.get(word)
             if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                found = known[word] = self.count_word(SPACE + word)
+                found = self.count_word(SPACE + word)
+                if len(word) <= SHORT:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    known[word] = found
             total += found
         return total
 

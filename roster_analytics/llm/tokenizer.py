@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -27,6 +28,9 @@ def read_vocabulary(path: str) -> bytes:
     return data
 
 
+LONG_BLANK = 100_000  # characters of white space in a row that exhaust the stack of the faster encoder
+
+
 @lru_cache(maxsize=2)
 def encoder(data: bytes) -> Callable[[str], list[int]]:
     """Text to ids; the names of special tokens in a text are ordinary text."""
@@ -34,4 +38,21 @@ def encoder(data: bytes) -> Callable[[str], list[int]]:
 
     value = byte_of()
     ranks = {bytes(value[c] for c in token): rank for token, rank in json.loads(data)["model"]["vocab"].items()}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    blank = re.compile(rf"\s{{{LONG_BLANK}}}")
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_BLANK and blank.search(text):
+            return _slow_encoder(data)(text)
+        return fast(text)
+
+    return encode
+
+
+@lru_cache(maxsize=2)
+def _slow_encoder(data: bytes) -> Callable[[str], list[int]]:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(data.decode())
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids

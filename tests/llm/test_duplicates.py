@@ -37,12 +37,24 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
         group = [min(group[j] for j in range(len(texts)) if (prints[k] ^ prints[j]).bit_count() <= 4) for k in range(len(texts))]
     rows = simhash.near_duplicates(keyed(make(spark, texts))).collect()
     assert {r[ROW]: r["fingerprint"] % 2**64 for r in rows} == dict(enumerate(prints))
-    assert {r[ROW]: r["component_id"] for r in rows} == dict(enumerate(group))
+    assert {r[ROW]: r["component_id"] for r in rows} == {r[ROW]: r["component"] for r in rows} == dict(enumerate(group))
     kept = simhash.keep_one(make(spark, texts))
     assert {r["doc_id"] for r in kept.collect()} == set(group)
     assert kept.columns == make(spark, texts).columns
 
 
+def test_query_returns_the_documents_own_ids(spark, tmp_path):
+    texts = ["one text", "one text", "another one", None, "", "one text", "a third"]
+    ids = [50, 50, 90, None, 7, None, None]
+    rows = [(i, t) for i, t in zip(ids, texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    prints = [slow_fingerprint(t) for t in texts]
+    near = [[j for j in range(7) if (prints[k] ^ prints[j]).bit_count() <= 4] for k in range(7)]  # every group is linked directly
+    wanted = [(ids[k], f"{prints[k]:016x}", min((ids[j] for j in near[k] if ids[j] is not None), default=None)) for k in range(7)]
+    found = [tuple(r) for r in simhash.link_near_duplicates(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
 def test_trees_miss_no_near_value():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 1 << 16, 500).astype(np.uint16)

@@ -21,7 +21,7 @@ def test_language_of_unseen_documents(spark, small_dir):
 
 
 def test_language_of_odd_texts(spark):
-    docs = make(spark, odd_texts())
+    docs = make(spark, [*odd_texts(), "½ ² Ⅷ", "½a"])
     found = language.identify(docs, language.learn(docs)).collect()
     for r in found:
         assert (r["lang_pred"] == "und") == (not any(map(str.isalpha, r["text"] or "")))

@@ -69,6 +69,8 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark):
 def test_one_text_that_fills_the_table_is_spread(spark):
     size = Counter(r["shard"] for r in sharding.shard(make(spark, ["the same"] * 800)).collect())
     assert len(size) == 8 and max(size.values()) - min(size.values()) <= 4
+    size = Counter(r["shard"] for r in sharding.shard(make(spark, ["the same"] * 800, ids=[7] * 800)).collect())
+    assert len(size) == 8 and max(size.values()) - min(size.values()) <= 4
 
 
 def test_fullest_combination_matches_all_subsets():
@@ -89,7 +91,7 @@ def test_packing_gives_back_all_tokens(spark, monkeypatch):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    texts = odd_texts()
+    texts = [*odd_texts(), "a" + "\n" * 1_000_000 + "b", " " * 150_000]
     pieces = defaultdict(list)
     bins = defaultdict(list)
     for r in packing.pack(make(spark, texts), TOKENIZER, capacity=64).collect():
