@@ -18,7 +18,7 @@ from roster_analytics.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language is clear."""
-    return language.identify(docs, language.learn(docs)).where("not rejected").select(*docs.columns)
+    return language.keep_known(docs, language.learn(docs)).select(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
