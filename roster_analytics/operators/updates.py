@@ -9,7 +9,7 @@ twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roster_analytics.schema import RELEASE_CLEARS, UPDATE_FIELDS
@@ -75,3 +75,39 @@ def apply_writes(rows: DataFrame, writes: DataFrame, fields=UPDATE_FIELDS) -> Da
         else:
             out.append(F.col(c))
     return joined.select(*out)
+
+
+def agreed_rows(rows: DataFrame, fields=UPDATE_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Keys whose rows agree in all ``fields`` (NULL equals NULL), with those fields; and the keys whose rows don't."""
+    state = F.struct(*fields)
+    ends = rows.groupBy(*KEYS).agg(F.min(state).alias("state"), F.max(state).alias("other"))
+    agree = F.col("state").eqNullSafe(F.col("other"))
+    return ends.where(agree).select(*KEYS, "state.*"), ends.where(~agree).select(*KEYS)
+
+
+def state_versions(rows: DataFrame, updates: DataFrame, fields=UPDATE_FIELDS) -> DataFrame:
+    """Every version of each key's ``fields`` with the time it held: version, valid_from and valid_to.
+
+    ``rows`` has one row per key, its first version. Deduplicated ``updates`` apply in event order, those of one
+    moment together, and a version opens where any field then differs. A key's updates meet in one sorted
+    window, into which its first version is merged, so no join is needed. Updates without a row or a time are ignored.
+    """
+    # A written field is a struct, so that a written NULL differs from a field left alone.
+    first = rows.select(*KEYS, F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("bigint").alias("id"), *(F.struct(F.col(f).alias("v")).alias(f) for f in fields))
+    later = updates.where(F.col("updated_at").isNotNull()).select(
+        *KEYS, F.col("updated_at").alias("at"), F.col("update_id").alias("id"),
+        *(F.when(_writes(f), F.struct(_written_value(f).cast(rows.schema[f].dataType).alias("v"))).alias(f) for f in fields))
+    key = Window.partitionBy(*KEYS)
+    events = key.orderBy(F.col("at").asc_nulls_first(), "id")
+    moments = key.orderBy(F.col("at").asc_nulls_first())
+    so_far = events.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = (
+        first.union(later)
+        .select(*KEYS, "at", F.first("at").over(so_far).alias("start"), F.lead("at").over(events).alias("next"),
+                F.struct(*(F.last(f, ignorenulls=True).over(so_far)["v"].alias(f) for f in fields)).alias("state"))
+        .where("start is null and (at is null or next is null or next > at)")
+    )
+    before = F.lag("state").over(moments)
+    opened = states.withColumn("before", before).where(F.col("at").isNull() | ~F.col("state").eqNullSafe(F.col("before")))
+    return opened.select(
+        *KEYS, F.row_number().over(moments).alias("version"), "state.*", F.col("at").alias("valid_from"), F.lead("at").over(moments).alias("valid_to"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster_analytics.operators.updates import dedupe_updates, field_writes, latest_state
+from roster_analytics.operators.updates import agreed_rows, dedupe_updates, field_writes, latest_state, state_versions
+from roster_analytics.sources.scratch import new_work_dir
 from roster_analytics.sources.tables import snapshots, updates
 
 LATE_AFTER_SECONDS = 24 * 3600
@@ -34,6 +35,17 @@ def latest_player_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_state(field_writes(dedupe_updates(updates(spark, data_dir))))
 
 
+def player_state_history(spark: SparkSession, data_dir: str, conflicts_dir: str | None = None) -> DataFrame:
+    """Every version of each player's record in a season, with the time it held.
+
+    Players whose snapshot rows of a year contradict each other have no certain start; their keys are written to
+    ``conflicts_dir``, which must not exist yet, instead.
+    """
+    agreed, conflicts = agreed_rows(snapshots(spark, data_dir))
+    conflicts.write.parquet(conflicts_dir or new_work_dir(spark, "conflicting-snapshots"))
+    return state_versions(agreed, dedupe_updates(updates(spark, data_dir)))
+
+
 def incoming_players_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = dedupe_updates(updates(spark, data_dir)).where(
         F.col("change_type").isin("transfer", "loan") & F.col("club").isNotNull()
