@@ -126,6 +126,47 @@ def test_failed_publication_keeps_the_earlier_copy(spark):
     assert sorted(r.a for r in spark.table(table).collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("step", ["hint", "recoverPartitions", "CREATE TABLE", "ALTER VIEW"])
+def test_publication_stopped_at_any_step_keeps_the_earlier_copy(spark, monkeypatch, step):
+    table = f"roster_test.stopped_{step.replace(' ', '_').lower()}"
+    catalog.publish(spark.createDataFrame([(1, 2019)], "a int, year int"), table)
+    run = type(spark).sql
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", lambda self, text, *rest: stop() if text.startswith(step) else run(self, text, *rest))
+        if step in {"hint", "recoverPartitions"}:
+            patched.setattr(type(spark.table(table)) if step == "hint" else type(spark.catalog), step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            catalog.publish(spark.createDataFrame([(2, 2020)], "a int, year int"), table)
+    assert [r.a for r in spark.table(table).collect()] == [1]
+    catalog.publish(spark.createDataFrame([(3, 2020)], "a int, year int"), table)
+    assert [r.a for r in spark.table(table).collect()] == [3]
+
+
+def test_publishing_no_rows_leaves_an_empty_table(spark):
+    table = "roster_test.none_left"
+    rows = spark.createDataFrame([(1, 2019)], "a int, year int")
+    catalog.publish(rows, table)
+    reader = catalog.read_published(spark, table, ["a"])
+    catalog.publish(rows.limit(0), table)
+    assert spark.table(table).count() == 0 and spark.table(table).columns == ["a", "year"]
+    assert reader.count() == 1  # who reads the earlier version isn't disturbed
+    catalog.forget_earlier_versions(spark, table)
+    assert [t.name for t in spark.catalog.listTables("roster_test") if t.name.startswith("none_left_")] == [catalog.current_version(spark, table).split(".")[1]]
+
+
+def test_publishing_over_a_plain_table_keeps_its_rows(spark):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS roster_test")
+    spark.createDataFrame([(1, 2019)], "a int, year int").write.saveAsTable("roster_test.plain")
+    catalog.publish(spark.createDataFrame([(2, 2020)], "a int, year int"), "roster_test.plain")
+    assert [r.a for r in spark.table("roster_test.plain").collect()] == [2]
+    kept = [t.name for t in spark.catalog.listTables("roster_test") if t.name.startswith("plain_") and t.name.endswith("_before")]
+    assert [r.a for r in spark.table(f"roster_test.{kept[0]}").collect()] == [1]
+
+
 def test_refresh_without_rows_drops_the_year(spark):
     table = "roster_test.emptied"
     rows = spark.createDataFrame([(1, 2019), (2, 2020)], "a int, year int")
