@@ -84,9 +84,15 @@ def position_accuracy(model, test: DataFrame, label: str = "team_position") -> f
                                              metricName="accuracy").evaluate(scored)
 
 
-def style_clusters(rows: DataFrame, features: Sequence[str], k: int = 8, seed: int = 7):
-    """K-means on standardised skill profiles; returns the fitted pipeline."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_raw", handleInvalid="skip")
-    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=40)
-    return Pipeline(stages=[assembler, scaler, kmeans]).fit(rows)
+def style_clusters(rows: DataFrame, features: Sequence[str], k: int = 8, seed: int = 7) -> DataFrame:
+    """``rows`` with the column ``cluster``: k-means on standardised skill profiles.
+
+    Every row gets one: a missing skill counts as the average one, and a skill that nobody has tells nothing.
+    """
+    averages = rows.agg(*(F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in features)).first()
+    filled = {f"_skill_{c}": F.coalesce(F.col(c).cast("double"), F.lit(averages[c])) for c in features}
+    assembler = VectorAssembler(inputCols=list(filled), outputCol="_raw")
+    scaler = StandardScaler(inputCol="_raw", outputCol="_profile", withMean=True, withStd=True)
+    kmeans = KMeans(featuresCol="_profile", predictionCol="cluster", k=k, seed=seed, maxIter=40)
+    profiles = rows.withColumns(filled)
+    return Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles).transform(profiles).drop("_raw", "_profile", *filled)

@@ -14,7 +14,9 @@ def row_digest(df: DataFrame) -> Column:
 
     It stands for the row in comparisons, so that 32 bytes cross the network instead of all columns.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*df.columns)).cast("binary"), 256))
+    whole = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    text = F.to_json(F.struct(*df.columns), {"timestampFormat": f"{whole}XXX", "timestampNTZFormat": whole})
+    return F.unhex(F.sha2(text.cast("binary"), 256))
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

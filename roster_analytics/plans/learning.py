@@ -60,8 +60,7 @@ def position_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_style_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     rows = _prepared(spark, data_dir, ["sofifa_id", "year", "long_name", *STYLE_FEATURES])
-    model = models.style_clusters(rows, STYLE_FEATURES, k)
-    return model.transform(rows).select("sofifa_id", "year", "long_name", F.col("cluster").cast("int"))
+    return models.style_clusters(rows, STYLE_FEATURES, k).select("sofifa_id", "year", "long_name", F.col("cluster").cast("int"))
 
 
 def skill_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

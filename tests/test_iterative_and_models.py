@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roster_analytics.operators import models
 from roster_analytics.plans import approximate, learning, network
 from roster_analytics.sources.tables import snapshots
 from tests.compare import duck_rows
@@ -138,6 +139,12 @@ def test_value_model_explains_values(spark, small_dir):
     assert r2 > 0.8
 
 
+def test_rows_with_missing_skills_get_a_cluster(spark):
+    rows = [(k, k if k % 4 else None, None) for k in range(40)]
+    found = models.style_clusters(spark.createDataFrame(rows, "id int, pace int, nobodys int"), ["pace", "nobodys"], k=2)
+    assert found.columns == ["id", "pace", "nobodys", "cluster"] and found.where("cluster in (0, 1)").count() == 40
+
+
 def test_style_clusters_cover_rows(spark, small_dir):
     df = learning.player_style_clusters(spark, small_dir, k=4)
     assert df.count() == snapshots(spark, small_dir).count()

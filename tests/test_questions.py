@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from roster_analytics.plans import questions as q
 from roster_analytics.schema import SKILL_COLUMNS
 
-YEARS = [2015, 2016, 2017, 2018, 2019, 2020]
+YEARS = range(2015, 2021)
+CLUBS = ["Dockside", "Hilltop Rovers", "Mill Lane", "Old Quarry", "Salt Marsh United", None]
+NATIONS = ["Orvania", "Pellmark", "Quillia", None]
+POSITIONS = ["CB", "GK", "LW", "ST", None]
+ROSTER = "year long, long_name string, club string, contract_valid_until long, nationality string, nation_position string, team_position string"
 
 
 def skills_frame(spark, rows):
@@ -16,25 +23,43 @@ def skills_frame(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def improvement(spark):
-    return skills_frame(spark, [
-        (2020, "a", "ab", 90), (2020, "b", "bc", 90), (2020, "c", "cd", 90),
-        (2015, "a", "ab", 50), (2015, "b", "bc", 60), (2015, "c", "cd", 70), (2015, "q", "pq", 10),
-    ])
+def rows():
+    """A made-up roster with repeated rows, namesakes at several clubs, and gaps in every column."""
+    rng = random.Random(11)
+    drawn = [
+        (rng.choice(YEARS), f"Player {rng.randint(1, 60)}", rng.choices(CLUBS, [9, 7, 5, 3, 2, 2])[0], rng.choice([2020, 2021, 2021, None]),
+         rng.choices(NATIONS, [5, 3, 2, 6])[0], rng.choice(POSITIONS), rng.choices(POSITIONS, [2, 1, 3, 5, 6])[0])
+        for _ in range(700)]
+    return drawn + drawn[:40]
 
 
-def names(df, column):
-    return [r[column] for r in df.orderBy("rank").collect()]
+@pytest.fixture(scope="module")
+def roster(spark, rows):
+    return spark.createDataFrame(rows, ROSTER).cache()
+
 
+def by_players(rows, column):
+    """Values of a column from the one with the most different players down; ties in text order, no value last."""
+    players = defaultdict(set)
+    for row in rows:
+        players[row[column]].add(row[1])
+    return sorted(players, key=lambda v: (-len(players[v]), v is None, v or ""))
 
-@pytest.mark.parametrize("k,expected", [(1, ["ab"]), (2, ["ab", "bc"]), (3, ["ab", "bc", "cd"]), (5, ["ab", "bc", "cd"])])
-def test_most_improved_prefixes(improvement, k, expected):
-    assert names(q.most_improved_players(improvement, k), "long_name") == expected
+
+def of_year(rows, year):
+    return [r for r in rows if year in ("all", r[0])]
+
+
+def names(df, column):
+    return [r[column] for r in df.orderBy("rank").collect()]
 
 
-def test_most_improved_values(improvement):
-    rows = q.most_improved_players(improvement, 3).orderBy("rank").collect()
-    assert [r.improvement for r in rows] == [1600, 1200, 800]
+def test_most_improved_values(spark):
+    start, gains = {"Arlo": 31, "Bea": 44, "Cy": 52}, {"Arlo": 7, "Bea": 26, "Cy": -3}
+    df = skills_frame(spark, [(2015, n[0], n, v) for n, v in start.items()] + [(2020, n[0], n, v + gains[n]) for n, v in start.items()] + [(2015, "D", "Gone", 5)])
+    rows = q.most_improved_players(df, 10).orderBy("rank").collect()
+    assert [(r.long_name, r.improvement) for r in rows] == [("Bea", 40 * 26), ("Arlo", 40 * 7), ("Cy", -40 * 3)]
+    assert names(q.most_improved_players(df, 2), "long_name") == ["Bea", "Arlo"]
 
 
 def test_namesakes_multiply_and_nulls_rank_last(spark):
@@ -48,8 +73,6 @@ def test_namesakes_multiply_and_nulls_rank_last(spark):
 
 
 def test_best_improvements_match_all_pairs(spark):
-    import random
-
     rnd = random.Random(3)
     rows = [(y, "n", f"name{rnd.randint(0, 3)}", rnd.choice([None, *range(20, 90)]))
             for y in (2015, 2020) for _ in range(40)]
@@ -64,38 +87,25 @@ def test_best_improvements_match_all_pairs(spark):
     assert got == pairs[:25]
 
 
-@pytest.fixture(scope="module")
-def contracts(spark):
-    base = [("q", 2021, "A"), ("t", 2021, "A"), ("i", 2021, "A"), ("w", 2021, "B"), ("u", 2021, "B"),
-            ("w", 2021, "B"), ("e", 2021, "C"), ("r", 2020, "M"), ("y", 2010, "M")]
-    rows = [(y, n, c, club) for y in YEARS for n, c, club in base]
-    return spark.createDataFrame(rows, "year long, long_name string, contract_valid_until long, club string")
-
-
-@pytest.mark.parametrize("k,expected", [(1, ["A"]), (2, ["A", "B"]), (5, ["A", "B", "C"])])
-def test_expiring_contracts(contracts, k, expected):
-    assert names(q.clubs_by_expiring_contracts(contracts, k, 2017), "club") == expected
+@pytest.mark.parametrize("year", [2016, 2019])
+def test_expiring_contracts(roster, rows, year):
+    ending = [r for r in of_year(rows, year) if r[3] == 2021]
+    for k in (1, 3, 20):
+        assert names(q.clubs_by_expiring_contracts(roster, k, year), "club") == by_players(ending, 2)[:k]
 
 
-@pytest.fixture(scope="module")
-def sizes(spark):
-    clubs = "A" * 6 + "B" * 5 + "C" * 4 + "D" * 3 + "E" * 2 + "F"
-    players = [chr(ord("A") + i) for i in range(21)]
-    rows = [(y, p, c) for y in YEARS for p, c in zip(players, clubs)]
-    return spark.createDataFrame(rows, "year long, long_name string, club string")
-
-
-@pytest.mark.parametrize("k,expected", [(5, list("ABCDE")), (6, list("ABCDEF")), (9, list("ABCDEF"))])
-def test_largest_clubs(sizes, k, expected):
-    assert names(q.largest_clubs(sizes, k, 2018), "club") == expected
-    assert q.clubs_all_equal(sizes, 2018) is False
+@pytest.mark.parametrize("year", [2015, 2018])
+def test_largest_clubs(roster, rows, year):
+    for k in (5, 20):
+        assert names(q.largest_clubs(roster, k, year), "club") == by_players(of_year(rows, year), 2)[:k]
+    assert q.clubs_all_equal(roster, year) is False
 
 
 def test_equal_clubs(spark):
-    rows = [(2015, f"p{i}", c) for i, c in enumerate("AABBCCDDEE")]
-    df = spark.createDataFrame(rows, "year long, long_name string, club string")
-    assert names(q.largest_clubs(df, 5, 2015), "club") == list("ABCDE")
-    assert q.clubs_all_equal(df, 2015) is True
+    twice = [(2017, f"{club} {n}", club) for club in CLUBS[:5] for n in (1, 2, 2)]  # the second player's row is repeated
+    df = spark.createDataFrame(twice, "year long, long_name string, club string")
+    assert names(q.largest_clubs(df, 5, 2017), "club") == CLUBS[:5]
+    assert q.clubs_all_equal(df, 2017) is True
 
 
 def test_null_club_is_ranked(spark):
@@ -104,29 +114,11 @@ def test_null_club_is_ranked(spark):
     assert names(q.largest_clubs(df, 5, 2018), "club") == [None, "Z"]
 
 
-@pytest.fixture(scope="module")
-def positions(spark):
-    nation = "AAABBC"
-    team = "ABBCCC"
-    rows = [(y, chr(65 + i), nation[i], team[i]) for y in YEARS for i in range(6)]
-    with_nulls = rows + [(y, chr(65 + i), None, None) for y in YEARS for i in range(6)]
-    schema = "year long, long_name string, nation_position string, team_position string"
-    return spark.createDataFrame(rows, schema), spark.createDataFrame(with_nulls, schema)
-
-
-@pytest.mark.parametrize("year", [*YEARS, "all"])
-def test_popular_positions(positions, year):
-    for df in positions:
-        got = {r.kind: r.position for r in q.popular_positions(df, year).collect()}
-        assert got == {"nation": "A", "team": "C"}
-
-
-@pytest.mark.parametrize("year", [2016, "all"])
-def test_popular_nationality(spark, year):
-    rows = [(y, chr(65 + i), "AAABBC"[i]) for y in YEARS for i in range(6)]
-    rows += [(y, chr(65 + i), None) for y in YEARS for i in range(6)]
-    df = spark.createDataFrame(rows, "year long, long_name string, nationality string")
-    assert [r.nationality for r in q.popular_nationality(df, year).collect()] == ["A"]
+@pytest.mark.parametrize("year", [2016, 2020, "all"])
+def test_most_popular(roster, rows, year):
+    top = lambda column: by_players([r for r in of_year(rows, year) if r[column] is not None], column)[0]
+    assert {r.kind: r.position for r in q.popular_positions(roster, year).collect()} == {"nation": top(5), "team": top(6)}
+    assert [r.nationality for r in q.popular_nationality(roster, year).collect()] == [top(4)]
 
 
 def test_all_counts_names_once_across_years(spark):
@@ -143,27 +135,27 @@ def test_year_filter_applies(spark):
 
 
 @pytest.mark.parametrize("k", [None, "abc", 1.5, -2, 0, True])
-def test_bad_counts(improvement, contracts, k):
+def test_bad_counts(roster, k):
     with pytest.raises(TypeError):
-        q.most_improved_players(improvement, k)
+        q.most_improved_players(roster, k)
     with pytest.raises(TypeError):
-        q.clubs_by_expiring_contracts(contracts, k, 2017)
+        q.clubs_by_expiring_contracts(roster, k, 2017)
 
 
 @pytest.mark.parametrize("k", [None, 1, "abc", -2, 0, 4])
-def test_bad_counts_largest(sizes, k):
+def test_bad_counts_largest(roster, k):
     with pytest.raises(TypeError):
-        q.largest_clubs(sizes, k, 2018)
+        q.largest_clubs(roster, k, 2018)
 
 
 @pytest.mark.parametrize("year", [None, -1, 2023, 1.5, "abc"])
-def test_bad_years(contracts, sizes, positions, year):
+def test_bad_years(roster, year):
     with pytest.raises(TypeError):
-        q.clubs_by_expiring_contracts(contracts, 5, year)
+        q.clubs_by_expiring_contracts(roster, 5, year)
     with pytest.raises(TypeError):
-        q.largest_clubs(sizes, 5, year)
+        q.largest_clubs(roster, 5, year)
     with pytest.raises(TypeError):
-        q.popular_positions(positions[0], year)
+        q.popular_positions(roster, year)
 
 
 @pytest.mark.parametrize("table", [["abc"], "abc", 2])

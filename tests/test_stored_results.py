@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from roster_analytics.operators.rows import distinct_rows, key_conflicts
+from roster_analytics.operators.rows import distinct_rows, key_conflicts, row_digest
 from roster_analytics.plans import preparation, publishing, quality, questions
 from roster_analytics.schema import SPARSE_COLUMNS
 from roster_analytics.sources.snapshot_files import write_snapshot_csv
@@ -69,3 +69,15 @@ def test_whole_rows_are_told_apart_by_every_column(spark):
         "key int, left string, right string")
     assert sorted(r.key for r in distinct_rows(rows, ["key"]).collect()) == [1, 1, 2, 3, 3]
     assert sorted(tuple(r) for r in key_conflicts(rows, ["key"]).collect()) == [(1, 3, 2), (3, 2, 2)]
+
+
+def test_numbers_too_large_count_as_out_of_range(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/player_snapshots.parquet").limit(7)
+    raw.withColumns({"st": F.lit("9999999999"), "rb": F.lit("x")}).write.parquet(str(tmp_path / "player_snapshots.parquet"))
+    found = {r["column_name"]: (r["n_unparsable"], r["n_out_of_range"]) for r in preparation.rating_parse_failures(spark, str(tmp_path)).collect()}
+    assert found["st"] == (0, 7) and found["rb"] == (7, 0)
+
+
+def test_rows_a_microsecond_apart_differ(spark):
+    rows = spark.sql("select timestamp'2020-01-01 00:00:00.000001' at union all select timestamp'2020-01-01 00:00:00.000002' union all select null union all select null")
+    assert rows.select(row_digest(rows)).distinct().count() == 3
