@@ -101,6 +101,18 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, int | None]
     return {c: row[c] for c in columns}
 
 
+def yearly_sums(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(year, column, total, present): what each year adds to the mean of each of ``columns``."""
+    aggs = [F.struct(F.lit(c).alias("column"), F.sum(c).cast("long").alias("total"), F.count(c).alias("present")) for c in columns]
+    return df.groupBy("year").agg(F.array(*aggs).alias("sums")).select("year", F.inline("sums"))
+
+
+def merged_means(sums: DataFrame) -> dict[str, int | None]:
+    """Truncated means over all years from the rows of :func:`yearly_sums`."""
+    mean = F.try_divide(F.sum("total"), F.sum("present")).cast("long")
+    return {r["column"]: r["mean"] for r in sums.groupBy("column").agg(mean.alias("mean")).collect()}
+
+
 def impute_mean(
     df: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS, means: dict[str, int | None] | None = None
 ) -> DataFrame:

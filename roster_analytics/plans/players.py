@@ -138,12 +138,12 @@ def players_by_confederation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_counts(rows: DataFrame, value: str, by: list[str]) -> DataFrame:
-    """Distinct names per (label, *by, value) for every year label and for 'all'."""
-    rows = rows.where(F.col(value).isNotNull())
-    yearly = distinct_count_by(rows, ["year", *by, value]).select(
-        F.col("year").cast("string").alias("year_label"), *by, value, "n_players")
-    overall = distinct_count_by(rows, [*by, value]).select(F.lit("all").alias("year_label"), *by, value, "n_players")
-    return yearly.unionByName(overall)
+    """Distinct names per (label, *by, value) for every year label and for 'all', from one scan."""
+    rows, keys = rows.where(F.col(value).isNotNull()), [F.col(c) for c in (*by, value)]
+    counts = rows.groupingSets([[F.col("year"), *keys], keys], F.col("year"), *keys).agg(
+        F.grouping("year").alias("all_years"), F.count_distinct("long_name").alias("n_players"))
+    label = F.when(F.col("all_years") == 1, "all").otherwise(F.col("year").cast("string"))
+    return counts.select(label.alias("year_label"), *by, value, "n_players")
 
 
 def nationality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,6 +117,14 @@ def test_refresh_replaces_only_its_year(spark, small_dir):
     assert_same_rows(refreshed, [tuple(r) for r in prepared])
 
 
+def test_refresh_reads_only_its_year(spark, small_dir, tmp_path):
+    """With all other years gone from the raw table, their part in the means is still known."""
+    table = "roster_test.one_year"
+    wanted = publishing.publish_players(spark, small_dir, table).where("year = 2020").collect()
+    snapshots(spark, small_dir).where("year = 2020").write.parquet(str(tmp_path / "player_snapshots.parquet"))
+    assert_same_rows(publishing.refresh_snapshot_year(spark, str(tmp_path), 2020, table).collect(), [tuple(r) for r in wanted])
+
+
 def test_failed_publication_keeps_the_earlier_copy(spark):
     table = "roster_test.safe"
     catalog.publish(spark.createDataFrame([(1, 2019), (2, 2020)], "a int, year int"), table)
