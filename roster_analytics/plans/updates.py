@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roster_analytics.functions.names import clean_name
 from roster_analytics.operators.updates import agreed_rows, dedupe_updates, field_writes, latest_state, state_versions
 from roster_analytics.sources.scratch import new_work_dir
 from roster_analytics.sources.tables import snapshots, updates
@@ -46,6 +47,26 @@ def player_state_history(spark: SparkSession, data_dir: str, conflicts_dir: str
     return state_versions(agreed, dedupe_updates(updates(spark, data_dir)))
 
 
+def squad_value_over_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players, market value and wages of every club on the first of each month from October to July of a season.
+
+    Players whose snapshot rows of a year disagree in club, value or wage are left out.
+    """
+    fields = ["club", "value_eur", "wage_eur"]
+    named = lambda rows: rows.withColumn("club", clean_name(F.col("club")))
+    agreed, _ = agreed_rows(named(snapshots(spark, data_dir).select("sofifa_id", "year", *fields)), fields)
+    changes = named(dedupe_updates(updates(spark, data_dir).select("update_id", "sofifa_id", "year", "change_type", "updated_at", *fields)))
+    held = state_versions(agreed, changes, fields).where(F.col("club").isNotNull())
+    months = F.sequence(F.make_date(F.col("year") - 1, F.lit(10), F.lit(1)), F.make_date("year", F.lit(7), F.lit(1)), F.expr("interval 1 month"))
+    days = held.withColumn("month_start", F.explode(months))
+    # An update at midnight itself counts from the next month on. Times are compared in UTC in any session.
+    midnight = F.unix_date("month_start").cast("long") * 86_400_000_000
+    since, until = F.unix_micros("valid_from"), F.unix_micros("valid_to")
+    then = days.where((since.isNull() | (since < midnight)) & (until.isNull() | (until >= midnight)))
+    return then.groupBy("year", "month_start", "club").agg(
+        F.count("*").alias("n_players"), F.sum(F.col("value_eur").cast("bigint")).alias("total_value"), F.sum(F.col("wage_eur").cast("bigint")).alias("total_wage"))
+
+
 def incoming_players_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = dedupe_updates(updates(spark, data_dir)).where(
         F.col("change_type").isin("transfer", "loan") & F.col("club").isNotNull()

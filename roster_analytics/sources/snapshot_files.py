@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def tag_year(df: DataFrame, year: int, year_column: str = "year") -> DataFrame:
@@ -78,6 +78,46 @@ def read_snapshot_csvs(
     return cast_to_schema(stacked, schema)
 
 
+MARKS = ["file", "line", "problem"]
+
+
+def read_marked_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """One yearly CSV typed to ``schema``, with the columns ``file``, ``line`` and ``problem`` set on damaged lines.
+
+    The problem is ``fields`` if a line has fewer or more fields than the header, ``value`` if a field can't be read
+    as its column's type. Every line stands for itself, so an open quote cannot swallow the next one; fields
+    with line breaks inside are therefore damaged lines here.
+    """
+    options = {"escape": '"', "emptyValue": "", "nullValue": None, "columnNameOfCorruptRecord": "line"}
+    columns = spark.read.options(header=True, **options).csv(path).columns
+    unknown = set(columns) - set(schema.names)
+    if unknown:
+        raise ValueError(f"{path} has unknown columns: {sorted(unknown)}")
+    line = StructField("line", StringType())
+    # Without column pruning every field of a line is checked, whichever columns are wanted.
+    read = spark.read.options(header=True, enforceSchema=False, columnPruning=False, **options)
+    rows = read.schema(StructType([*(schema[c] for c in columns), line])).csv(path)
+    as_text = ", ".join(f"`{c}` string" for c in [*columns, "line"])
+    fields_fit = F.from_csv("line", as_text, {k: v for k, v in options.items() if v is not None})["line"].isNull()
+    damaged = F.col("line").isNotNull()
+    return rows.withColumns({
+        "file": F.when(damaged, F.col("_metadata.file_path")),
+        "problem": F.when(damaged, F.when(fields_fit, F.lit("value")).otherwise(F.lit("fields")))})
+
+
+def load_snapshot_files(spark: SparkSession, paths: Mapping[int, str], schema: StructType, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load one CSV per year into two tables under ``out_dir``, which must not exist yet: good rows and damaged lines.
+
+    ``damaged=false`` holds the good rows, typed to ``schema`` (which includes ``year``). ``damaged=true`` holds for each
+    damaged line its year, file, whole text and problem, and the fields that could be read. All files are read once.
+    """
+    marked = stack_snapshots({year: read_marked_csv(spark, path, schema) for year, path in paths.items()}, [*schema.names, *MARKS])
+    marked.withColumn("damaged", F.col("line").isNotNull()).write.partitionBy("damaged").parquet(out_dir)
+    # Read with a fixed schema, both tables exist even if one of them has no rows.
+    stored = spark.read.schema(StructType([*marked.schema, StructField("damaged", StringType())])).parquet(out_dir)
+    return stored.where("damaged = 'false'").select(*schema.names), stored.where("damaged = 'true'").select(*MARKS, *schema.names)
+
+
 def write_snapshot_csv(df: DataFrame, path: str) -> None:
     """Write a frame as CSV with a header, to a path that must not exist yet, so that text survives a round trip.
 
