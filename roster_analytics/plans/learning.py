@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from roster_analytics.operators import cleaning
 from roster_analytics.operators import models
+from roster_analytics.operators.estimation import estimate_from_others
+from roster_analytics.operators.partitioning import spread
 from roster_analytics.schema import DETAIL_COLUMNS, POSITION_COLUMNS, SUMMARY_COLUMNS, UNFILLED_COLUMNS
+from roster_analytics.sources.scratch import new_work_dir, stored
 from roster_analytics.sources.tables import snapshots
 
 log = logging.getLogger(__name__)
@@ -21,6 +24,8 @@ VALUE_FEATURES = ["age", "overall", "potential", "international_reputation", "we
                   *SUMMARY_COLUMNS, *FILLED_DETAIL]
 POSITION_FEATURES = [*SUMMARY_COLUMNS, *FILLED_DETAIL, *POSITION_COLUMNS]
 STYLE_FEATURES = [*SUMMARY_COLUMNS, *FILLED_DETAIL]
+# What is known of a player beside the detail ratings, from which these are estimated.
+TRAITS = ["age", "overall", "potential", "height_cm", "weight_kg", "international_reputation", "weak_foot", "skill_moves", *SUMMARY_COLUMNS]
 SQUAD_ROLES = ["SUB", "RES"]  # on the bench: says nothing about the position that the skills fit
 
 
@@ -73,3 +78,20 @@ def skill_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                       for a, b in pairs])
     long = wide.select(F.inline(cells))
     return long.select("col_a", "col_b", F.when(~F.isnan("corr"), F.col("corr")).alias("corr"))
+
+
+def estimate_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every detail rating of every row beside an estimate made without that player's own values of the column.
+
+    The ratings with their gaps filled by the estimates are written to ``out_dir``, which must not exist yet.
+    """
+    raw = spread(snapshots(spark, data_dir).select("sofifa_id", "year", "player_positions", *TRAITS, *DETAIL_COLUMNS))
+    rows = cleaning.resolve_in_range(raw, DETAIL_COLUMNS).select(
+        "sofifa_id", "year", F.coalesce(F.col("player_positions").rlike(r"\bGK\b"), F.lit(False)).cast("int").alias("group"),
+        F.array(*DETAIL_COLUMNS, *TRAITS).alias("values"))
+    found = stored(estimate_from_others(stored(rows, "known-ratings"), "sofifa_id"), "estimated-ratings")
+    filled = [F.coalesce(F.col("values")[i].cast("double"), F.col("estimates")[i]).alias(c) for i, c in enumerate(DETAIL_COLUMNS)]
+    found.select("sofifa_id", "year", *filled).write.parquet(out_dir or new_work_dir(spark, "filled-ratings"))
+    cells = F.array(*(F.struct(F.lit(c).alias("rating_column"), F.col("values")[i].alias("rating"), F.col("estimates")[i].alias("estimate"))
+                      for i, c in enumerate(DETAIL_COLUMNS)))
+    return found.select("sofifa_id", "year", F.inline(cells))
