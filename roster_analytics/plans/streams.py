@@ -9,9 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roster_analytics.functions.names import clean_name
+from roster_analytics.operators.updates import agreed_rows
 from roster_analytics.sources.scratch import new_work_dir
-from roster_analytics.sources.tables import SNAPSHOTS, UPDATES
+from roster_analytics.sources.tables import SNAPSHOTS, UPDATES, snapshots
 from roster_analytics.streaming import jobs
 from roster_analytics.streaming.sinks import file_stream
 
@@ -35,6 +38,21 @@ def stream_latest_player_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.player_state_table(spark, output)
 
 
+def starting_clubs(players: DataFrame) -> DataFrame:
+    """Club and contract end of every player and year whose rows agree in both."""
+    fields = ["club", "contract_valid_until"]
+    return agreed_rows(players.select("sofifa_id", "year", *fields).withColumn("club", clean_name(F.col("club"))), fields)[0]
+
+
+def stream_club_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    output, checkpoint = _folders(spark, "stream-standings")
+    starts = os.path.join(os.path.dirname(output), "starts")
+    starting_clubs(snapshots(spark, data_dir)).write.parquet(starts)
+    updates = file_stream(spark, data_dir, f"{UPDATES}.parquet")
+    jobs.start_club_standings(file_stream(spark, starts), updates, output, checkpoint).awaitTermination()
+    return jobs.club_standings_table(spark, output)
+
+
 def stream_update_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _folders(spark, "stream-hourly")
     late = os.path.join(os.path.dirname(output), "late")

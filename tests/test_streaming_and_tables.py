@@ -10,12 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roster_analytics.operators.updates import dedupe_updates, field_writes, latest_state
-from roster_analytics.plans import clubs, preparation, publishing
+from roster_analytics.plans import clubs, preparation, publishing, streams
+from roster_analytics.plans.reference_sql import reference_queries
 from roster_analytics.sources import catalog
 from roster_analytics.sources.tables import snapshots, updates
 from roster_analytics.streaming import jobs
 from roster_analytics.streaming.sinks import file_stream
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck_rows
 
 
 def split_into_files(df, folder, parts=3, order=None):
@@ -87,6 +88,18 @@ def test_stream_club_sizes_resume_without_double_count(spark, small_dir):
     assert_same_rows(jobs.club_sizes_table(spark, out).collect(), [tuple(r) for r in expected])
 
 
+def test_stream_club_standings_survive_restart(spark, small_dir):
+    folder = tempfile.mkdtemp()
+    feed = updates(spark, small_dir)
+    # made-up redeliveries, and an arrival order that has nothing to do with the order of events
+    split_into_files(feed.union(feed.where(F.col("update_id") % 3 == 0)), folder, parts=3, order=[F.hash("update_id", "received_at")])
+    starts, out, ck = (os.path.join(folder, name) for name in ("starts", "out", "ck"))
+    streams.starting_clubs(snapshots(spark, small_dir)).write.parquet(starts)
+    start = lambda arrivals, output, checkpoint: jobs.start_club_standings(file_stream(spark, starts), arrivals, output, checkpoint)
+    run_with_restart(spark, folder, start, out, ck)
+    assert_same_rows(jobs.club_standings_table(spark, out).collect(), duck_rows(small_dir, reference_queries()["stream_club_standings"]))
+
+
 def test_stream_prepare_ratings_exactly_once(spark, small_dir):
     folder = tempfile.mkdtemp()
     rows = snapshots(spark, small_dir)
