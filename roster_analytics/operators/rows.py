@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from roster_analytics.schema import KEY_COLUMNS
+
 
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 of a whole row of ``df``: equal for rows that agree in every column (NULL equal to NULL), else different.
@@ -19,13 +21,22 @@ def row_digest(df: DataFrame) -> Column:
     return F.unhex(F.sha2(text.cast("binary"), 256))
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _with_repeated_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``df`` with a hash of ``keys`` as ``_key``, and the hashes that more than one row has."""
+    marked = df.withColumn("_key", F.xxhash64(*keys))
+    return marked, marked.groupBy("_key").agg(F.count("*").alias("_rows")).where("_rows > 1").select("_key")
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """``columns`` of ``df`` with exact repeats (every column of ``df`` equal) counted once.
 
-    Only ``columns`` and a digest of the row are shuffled, after a map-side partial step, so copies
-    of one row collapse early however many there are.
+    Repeats share their ``keys``, so only rows whose keys occur more than once are compared as a whole, by a
+    digest. All others are read in ``columns`` alone.
     """
-    return df.select(*columns, row_digest(df).alias("_row")).distinct().drop("_row")
+    marked, repeated = _with_repeated_keys(df, keys)
+    alone = marked.join(repeated, "_key", "left_anti").select(*columns)
+    compared = marked.join(repeated, "_key", "left_semi").select(*columns, row_digest(df).alias("_row"))
+    return alone.union(compared.distinct().drop("_row"))
 
 
 def row_copies(df: DataFrame, alias: str = "n_copies") -> DataFrame:
@@ -35,7 +46,8 @@ def row_copies(df: DataFrame, alias: str = "n_copies") -> DataFrame:
 
 def key_conflicts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys held by more than one different whole row: keys, n_rows (all copies), n_distinct."""
-    copies = df.select(*keys, row_digest(df).alias("_row")).groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    marked, repeated = _with_repeated_keys(df, keys)
+    copies = marked.join(repeated, "_key", "left_semi").select(*keys, row_digest(df).alias("_row")).groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = copies.groupBy(*keys).agg(
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )

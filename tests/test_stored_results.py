@@ -67,7 +67,7 @@ def test_whole_rows_are_told_apart_by_every_column(spark):
     rows = spark.createDataFrame(
         [(1, None, "a"), (1, None, "a"), (1, "a", None), (2, "x", "y"), (2, "x", "y"), (3, "", None), (3, None, "")],
         "key int, left string, right string")
-    assert sorted(r.key for r in distinct_rows(rows, ["key"]).collect()) == [1, 1, 2, 3, 3]
+    assert sorted(r.key for r in distinct_rows(rows, ["key"], ["key"]).collect()) == [1, 1, 2, 3, 3]
     assert sorted(tuple(r) for r in key_conflicts(rows, ["key"]).collect()) == [(1, 3, 2), (3, 2, 2)]
 
 
