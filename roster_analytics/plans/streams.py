@@ -46,11 +46,9 @@ def starting_clubs(players: DataFrame) -> DataFrame:
 
 def stream_club_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _folders(spark, "stream-standings")
-    starts = os.path.join(os.path.dirname(output), "starts")
-    starting_clubs(snapshots(spark, data_dir)).write.parquet(starts)
     updates = file_stream(spark, data_dir, f"{UPDATES}.parquet")
-    jobs.start_club_standings(file_stream(spark, starts), updates, output, checkpoint).awaitTermination()
-    return jobs.club_standings_table(spark, output)
+    jobs.start_club_standings(updates, output, checkpoint).awaitTermination()
+    return jobs.club_standings_table(starting_clubs(snapshots(spark, data_dir)), output)
 
 
 def stream_update_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

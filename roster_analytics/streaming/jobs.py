@@ -8,18 +8,15 @@ from the last committed micro-batch. ``*_table`` functions read the current resu
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roster_analytics.functions.dates import parse_date
 from roster_analytics.functions.names import clean_name
 from roster_analytics.functions.ratings import in_range, resolve_rating
-from roster_analytics.operators.updates import KEYS, field_writes, latest_state
+from roster_analytics.operators.updates import KEYS, apply_writes, field_writes, latest_state
 from roster_analytics.schema import RATING_COLUMNS
 from roster_analytics.streaming.sinks import UpsertLog
 
@@ -91,65 +88,27 @@ def player_state_table(spark: SparkSession, output: str) -> DataFrame:
 
 # ------------------------------------------------------------------ club standings
 
-NEVER, AT_START = -(1 << 62), -(1 << 61)  # times before any update, in microseconds
+STANDING_FIELDS = ["club", "contract_valid_until"]
 
 
-def standing_events(rows: DataFrame, contract_year: int, start: bool = False) -> DataFrame:
-    """What each row says of its player's club and of whether the contract ends in ``contract_year``, and when.
+def start_club_standings(updates: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest club and contract that updates gave each player of a year.
 
-    ``start`` marks rows of the state before any update, one per player and year.
+    The state holds one row per updated player and no update ids: a redelivered or late update changes nothing that is newer.
     """
-    released = F.lit(False) if start else F.col("change_type") == "release"
-    at, by = (F.lit(AT_START), F.lit(0)) if start else (F.unix_micros("updated_at"), F.col("update_id"))
-    return rows.select(
-        *KEYS, F.lit(start).alias("start"), at.cast("long").alias("at"), by.cast("long").alias("by"),
-        (released | F.col("club").isNotNull() | F.lit(start)).alias("sets_club"), F.when(~released, clean_name(F.col("club"))).alias("club"),
-        (released | F.col("contract_valid_until").isNotNull() | F.lit(start)).alias("sets_end"),
-        (~released & F.coalesce(F.col("contract_valid_until") == contract_year, F.lit(False))).alias("expiring"))
-
-
-def _moves(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How the new ``events`` of one player and year change the counts of the clubs left and joined."""
-    started, club, club_time, expiring, end_time = False, None, (NEVER, 0), False, (NEVER, 0)
-    if state.exists:
-        started, club, *club_time, expiring, end_at, end_by = state.get
-        club_time, end_time = tuple(club_time), (end_at, end_by)
-    before = (club, expiring) if started else (None, False)
-    for batch in events:
-        for event in batch.itertuples(index=False):
-            time, started = (event.at, event.by), started or event.start
-            if event.sets_club and time > club_time:
-                club, club_time = event.club, time
-            if event.sets_end and time > end_time:
-                expiring, end_time = event.expiring, time
-    state.update((bool(started), club, *map(int, club_time), bool(expiring), *map(int, end_time)))
-    after = (club, expiring) if started else (None, False)
-    if after != before:
-        moved = [(key[1], name, sign, sign * int(ends)) for (name, ends), sign in ((before, -1), (after, 1)) if name is not None]
-        yield pd.DataFrame(moved, columns=["year", "club", "n_players", "n_expiring"])
-
-
-def start_club_standings(
-    starts: DataFrame, updates: DataFrame, output: str, checkpoint: str, contract_year: int = 2021, available_now: bool = True
-) -> StreamingQuery:
-    """Append to ``output`` by how much each club's players and expiring contracts change.
+    named = updates.withColumn("club", clean_name(F.col("club")))
+    writes = field_writes(named, STANDING_FIELDS).drop("n_updates", "last_updated_at")
+    return _start(writes, checkpoint, UpsertLog(output, KEYS).write_batch, "update", available_now)
+
+
+def club_standings_table(starts: DataFrame, output: str, contract_year: int = 2021) -> DataFrame:
+    """Current players of every club, and how many contracts end in ``contract_year``; it can be read while the stream runs.
 
-    ``starts`` streams the club and contract that each player of a year begins with, ``updates`` the feed. Per player only
-    the latest club and contract stay in the state, so redelivered and late updates change nothing that is newer, and the
-    work of a batch depends on its updates alone. Updates of players who never start move nobody.
+    ``starts`` has the club and contract with which each player of a year began. Updates of others count nowhere.
     """
-    events = standing_events(starts, contract_year, start=True).union(standing_events(updates.where("updated_at is not null"), contract_year))
-    moves = events.groupBy(*KEYS).applyInPandasWithState(
-        _moves, "year int, club string, n_players long, n_expiring long",
-        "started boolean, club string, club_at long, club_by long, expiring boolean, end_at long, end_by long", "append", GroupStateTimeout.NoTimeout)
-    writer = moves.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start(output)
-
-
-def club_standings_table(spark: SparkSession, output: str) -> DataFrame:
-    """Current players and expiring contracts of every club with players; it can be read while the stream runs."""
-    return spark.read.schema("year int, club string, n_players long, n_expiring long").parquet(output).groupBy("year", "club").agg(
-        F.sum("n_players").alias("n_players"), F.sum("n_expiring").alias("n_expiring")).where("n_players > 0")
+    now = apply_writes(starts, UpsertLog(output, KEYS).read(starts.sparkSession), STANDING_FIELDS)
+    return now.where(F.col("club").isNotNull()).groupBy("year", "club").agg(
+        F.count("*").alias("n_players"), F.count_if(F.col("contract_valid_until") == contract_year).alias("n_expiring"))
 
 
 # ------------------------------------------------------------------ hourly counts

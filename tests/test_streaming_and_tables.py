@@ -93,11 +93,10 @@ def test_stream_club_standings_survive_restart(spark, small_dir):
     feed = updates(spark, small_dir)
     # made-up redeliveries, and an arrival order that has nothing to do with the order of events
     split_into_files(feed.union(feed.where(F.col("update_id") % 3 == 0)), folder, parts=3, order=[F.hash("update_id", "received_at")])
-    starts, out, ck = (os.path.join(folder, name) for name in ("starts", "out", "ck"))
-    streams.starting_clubs(snapshots(spark, small_dir)).write.parquet(starts)
-    start = lambda arrivals, output, checkpoint: jobs.start_club_standings(file_stream(spark, starts), arrivals, output, checkpoint)
-    run_with_restart(spark, folder, start, out, ck)
-    assert_same_rows(jobs.club_standings_table(spark, out).collect(), duck_rows(small_dir, reference_queries()["stream_club_standings"]))
+    out, ck = os.path.join(folder, "out"), os.path.join(folder, "ck")
+    run_with_restart(spark, folder, jobs.start_club_standings, out, ck)
+    standings = jobs.club_standings_table(streams.starting_clubs(snapshots(spark, small_dir)), out)
+    assert_same_rows(standings.collect(), duck_rows(small_dir, reference_queries()["stream_club_standings"]))
 
 
 def test_stream_prepare_ratings_exactly_once(spark, small_dir):
