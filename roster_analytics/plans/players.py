@@ -16,6 +16,7 @@ from roster_analytics.operators.rows import distinct_rows
 from roster_analytics.operators.validation import check_count
 from roster_analytics.plans.questions import position_pairs
 from roster_analytics.schema import SKILL_COLUMNS
+from roster_analytics.sources.catalog import ensure_namespace
 from roster_analytics.sources.tables import countries, snapshots
 
 
@@ -24,10 +25,27 @@ def _scored(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
     return prepared.select(*keys, "year", skill_total().alias("score"))
 
 
+NAME_KEYS = ["long_name", "short_name"]
+
+
+def store_skill_totals(spark: SparkSession, data_dir: str, table: str = "roster.skill_totals", buckets: int = 200) -> None:
+    """Store every row's names, year and skill total as a new table, bucketed by the names.
+
+    Rows of one name lie in the same bucket in every year, so ``stored_snapshot_delta`` pairs years without a shuffle.
+    """
+    ensure_namespace(spark, table)
+    totals = _scored(spark, data_dir, NAME_KEYS).repartition(buckets, *NAME_KEYS)
+    totals.write.partitionBy("year").bucketBy(buckets, *NAME_KEYS).sortBy(*NAME_KEYS).saveAsTable(table)
+
+
+def stored_snapshot_delta(spark: SparkSession, from_year: int, to_year: int, table: str = "roster.skill_totals") -> DataFrame:
+    """What ``snapshot_delta_job`` gives for any two years, from the stored skill totals."""
+    return snapshot_delta(spark.table(table), NAME_KEYS, from_year, to_year)
+
+
 def snapshot_delta_job(spark: SparkSession, data_dir: str, from_year: int = 2015, to_year: int = 2020) -> DataFrame:
     """Every 2015 row paired with every 2020 row of equal names, with both skill totals."""
-    keys = ["long_name", "short_name"]
-    return snapshot_delta(_scored(spark, data_dir, keys), keys, from_year, to_year)
+    return snapshot_delta(_scored(spark, data_dir, NAME_KEYS), NAME_KEYS, from_year, to_year)
 
 
 def most_improved_by_id(

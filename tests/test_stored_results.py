@@ -9,10 +9,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from roster_analytics.operators.rows import distinct_rows, key_conflicts, row_digest
-from roster_analytics.plans import preparation, publishing, quality, questions
+from roster_analytics.plans import players, preparation, publishing, quality, questions
 from roster_analytics.schema import SPARSE_COLUMNS
 from roster_analytics.sources.snapshot_files import write_snapshot_csv
 from roster_analytics.sources.tables import snapshots
+from tests.compare import assert_same_rows
 
 
 def test_rows_without_sparse_columns_are_stored(spark, small_dir):
@@ -81,3 +82,16 @@ def test_numbers_too_large_count_as_out_of_range(spark, small_dir, tmp_path):
 def test_rows_a_microsecond_apart_differ(spark):
     rows = spark.sql("select timestamp'2020-01-01 00:00:00.000001' at union all select timestamp'2020-01-01 00:00:00.000002' union all select null union all select null")
     assert rows.select(row_digest(rows)).distinct().count() == 3
+
+
+def test_stored_totals_pair_years_without_a_shuffle(spark, small_dir):
+    players.store_skill_totals(spark, small_dir, "roster_test.totals", buckets=3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for years too large to broadcast
+    try:
+        for years in [(2015, 2020), (2018, 2019)]:
+            found = players.stored_snapshot_delta(spark, *years, "roster_test.totals")
+            assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+            assert_same_rows(found.collect(), [tuple(r) for r in players.snapshot_delta_job(spark, small_dir, *years).collect()])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
