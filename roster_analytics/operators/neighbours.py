@@ -6,8 +6,8 @@ Groups are then searched on grids of doubling cell width 2r: in each dimension a
 its own cell and the neighbouring cell on the side it is nearer to, 2^d cells in all, which hold
 every group within distance r. Once the k-th nearest player found lies within r, nothing outside
 the probed cells can be closer (or tied), so the group is settled; the others move on to the
-next, coarser grid. A last pass with one cell per
-dimension settles the rest. Finally each player takes the k nearest other players from its
+next, coarser grid. A last pass settles the rest: blocks of them meet all
+groups slice by slice, and only the nearest of each slice go on. Finally each player takes the k nearest other players from its
 settled neighbour groups, ties broken by id.
 """
 
@@ -74,6 +74,22 @@ def _settle(cands: DataFrame, need: int, limit_sq: float | None) -> tuple[DataFr
     return kept, bound.select("gid")
 
 
+def _nearest_of_all(pending: DataFrame, groups: DataFrame, k: int, dims: int, slice_size: int) -> DataFrame:
+    """(gid, own_m, qid, q_m, sq): for each pending group those of all others that can hold one of its ``k`` nearest players.
+
+    No task meets more than about ``slice_size`` pending groups and as many others.
+    """
+    slices, blocks = (max(1, -(-table.count() // slice_size)) for table in (groups, pending))
+    part = lambda count: F.pmod(F.xxhash64("gid"), F.lit(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    asked = pending.select("gid", F.col("m").alias("own_m"), F.col("vec").alias("own_vec"), part(blocks).alias("block"), each(slices).alias("slice"))
+    held = groups.select(F.col("gid").alias("qid"), F.col("m").alias("q_m"), F.col("vec").alias("q_vec"), part(slices).alias("slice"), each(blocks).alias("block"))
+    pairs = asked.join(held, ["slice", "block"]).where(F.col("qid") != F.col("gid")).select(
+        "slice", "gid", "own_m", "qid", "q_m", _sq_distance(F.col("own_vec"), F.col("q_vec"), dims).alias("sq"))
+    place = F.rank().over(Window.partitionBy("gid", "slice").orderBy("sq"))  # equally near ones stay together
+    return pairs.withColumn("_place", place).where(F.col("_place") <= k).drop("slice", "_place")
+
+
 def nearest_neighbours(
     points: DataFrame,
     k: int = 5,
@@ -83,6 +99,7 @@ def nearest_neighbours(
     base_radius: float = 4.0,
     levels: int = 6,
     exact: bool = True,
+    slice_size: int = 20_000,
 ) -> DataFrame:
     """(id, rank, neighbor_id, distance): the ``k`` nearest other points by Euclidean distance.
 
@@ -99,17 +116,20 @@ def nearest_neighbours(
     passes = levels if exact else 1
     for level in range(passes + 1):
         last = level == passes
-        w = float(2 ** 62) if last else 2 * radius
-        own_cell = _cell(F.col("vec"), w, dims)
-        side = _nearer_side(F.col("vec"), w, dims)
-        probes = pending.select(
-            "gid", F.col("m").alias("own_m"), F.col("vec").alias("own_vec"),
-            F.explode(F.transform(corners, lambda o: F.zip_with(
-                own_cell, F.zip_with(o, side, lambda a, b: a * b), lambda a, b: a + b))).alias("_key"))
-        targets = groups.select(F.col("gid").alias("qid"), F.col("m").alias("q_m"), F.col("vec").alias("q_vec"),
-                                _cell(F.col("vec"), w, dims).alias("_key"))
-        cands = probes.join(targets, "_key").where(F.col("qid") != F.col("gid")).select(
-            "gid", "own_m", "qid", "q_m", _sq_distance(F.col("own_vec"), F.col("q_vec"), dims).alias("sq"))
+        if last:
+            cands = _nearest_of_all(pending, groups, k, dims, slice_size)
+        else:
+            w = 2 * radius
+            own_cell = _cell(F.col("vec"), w, dims)
+            side = _nearer_side(F.col("vec"), w, dims)
+            probes = pending.select(
+                "gid", F.col("m").alias("own_m"), F.col("vec").alias("own_vec"),
+                F.explode(F.transform(corners, lambda o: F.zip_with(
+                    own_cell, F.zip_with(o, side, lambda a, b: a * b), lambda a, b: a + b))).alias("_key"))
+            targets = groups.select(F.col("gid").alias("qid"), F.col("m").alias("q_m"), F.col("vec").alias("q_vec"),
+                                    _cell(F.col("vec"), w, dims).alias("_key"))
+            cands = probes.join(targets, "_key").where(F.col("qid") != F.col("gid")).select(
+                "gid", "own_m", "qid", "q_m", _sq_distance(F.col("own_vec"), F.col("q_vec"), dims).alias("sq"))
         if last:
             kept, done = _settle(cands, k, None)
         elif exact:

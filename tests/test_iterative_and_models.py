@@ -187,3 +187,16 @@ def test_neighbours_of_identical_vectors(spark):
     assert got[8] == [1, 2, 3, 4, 5]
     assert got[20] == [1, 2, 3, 4, 5]
     assert got[21] == [20, 1, 2, 3, 4]
+
+
+def test_far_apart_points_meet_all_others_in_slices(spark):
+    from roster_analytics.operators.neighbours import nearest_neighbours
+
+    # made-up points, too far apart for any grid, with repeated and equally near ones
+    rows = [(i, [float(i * i % 37) * 1000, float(i * 7 % 11) * -1000]) for i in range(90)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "id long, vec array<double>"), 4, dims=2, levels=1, slice_size=15)
+    got = {}
+    for r in found.orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append(r.neighbor_id)
+    for i, a in rows:
+        assert got[i] == [j for _, j in sorted(((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2, j) for j, b in rows if j != i)[:4]]
