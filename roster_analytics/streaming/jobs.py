@@ -119,9 +119,9 @@ def _delay_seconds() -> F.Column:
 
 
 def on_time_changes(updates: DataFrame) -> DataFrame:
-    """Id, hour and type of every update that was not late, with the day that its file belongs to."""
+    """Id, hour and type of every update not known to be late, with the day that its file belongs to."""
     hour = F.date_trunc("hour", "updated_at")
-    return updates.where(_delay_seconds() <= LATE_AFTER_SECONDS).select(
+    return updates.where(~F.coalesce(_delay_seconds() > LATE_AFTER_SECONDS, F.lit(False))).select(
         "update_id", hour.alias("window_start"), "change_type", F.to_date(hour).alias("day"))
 
 

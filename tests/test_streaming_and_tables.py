@@ -202,9 +202,10 @@ def test_refresh_without_a_table_publishes_all_years(spark, small_dir):
 
 
 def test_hourly_counts_take_files_in_any_order(spark):
+    # made-up updates, one of them without a time of arrival
     folder = tempfile.mkdtemp()
     for k, day in enumerate(["2020-03-09", "2020-03-01", "2020-03-05", "2020-01-01"]):
-        row = spark.sql(f"select {k}L update_id, 'rating' change_type, timestamp'{day} 10:05:00' updated_at, timestamp'{day} 10:06:00' received_at")
+        row = spark.sql(f"select {k}L update_id, 'rating' change_type, timestamp'{day} 10:05:00' updated_at, if({k} = 2, null, timestamp'{day} 10:06:00') received_at")
         row.coalesce(1).write.mode("append").parquet(os.path.join(folder, "feed.parquet"))
     stream = file_stream(spark, folder, "feed.parquet", max_files_per_trigger=1)  # a table stored as a folder of part files
     for query in jobs.start_hourly_counts(stream, os.path.join(folder, "out"), os.path.join(folder, "late"), os.path.join(folder, "ck")):
