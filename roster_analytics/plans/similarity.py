@@ -18,19 +18,18 @@ def skill_vectors(raw: DataFrame, year: int = 2020) -> DataFrame:
     return complete.select("sofifa_id", F.array(*[F.col(c).cast("double") for c in SUMMARY_COLUMNS]).alias("vec"))
 
 
-def _neighbours(spark: SparkSession, data_dir: str, exact: bool, k: int, year: int, width: float) -> DataFrame:
+def _neighbours(spark: SparkSession, data_dir: str, exact: bool, k: int, year: int) -> DataFrame:
     vectors = skill_vectors(snapshots(spark, data_dir), year)
-    found = nearest_neighbours(vectors, k, "sofifa_id", "vec", dims=len(SUMMARY_COLUMNS), base_radius=width,
-                               exact=exact)
+    found = nearest_neighbours(vectors, k, "sofifa_id", "vec", dims=len(SUMMARY_COLUMNS), exact=exact)
     return found.select(F.col("id").alias("sofifa_id"), "rank", "neighbor_id", "distance")
 
 
 def similar_players(spark: SparkSession, data_dir: str, k: int = 5, year: int = 2020) -> DataFrame:
     """For every complete player of ``year``, the ``k`` nearest other players (exact)."""
-    return _neighbours(spark, data_dir, True, k, year, 4.0)
+    return _neighbours(spark, data_dir, True, k, year)
 
 
 def approx_similar_players(spark: SparkSession, data_dir: str, k: int = 5, year: int = 2020) -> DataFrame:
-    """As ``similar_players`` but searching only the finest grid (plus a pass for players with too few
-    candidates there), trading a few missed neighbours for a bounded search."""
-    return _neighbours(spark, data_dir, False, k, year, 8.0)
+    """As ``similar_players`` but searching only half as far from a player's own part of the skill space,
+    trading a few missed neighbours for a shorter search."""
+    return _neighbours(spark, data_dir, False, k, year)

@@ -200,3 +200,16 @@ def test_far_apart_points_meet_all_others_in_slices(spark):
         got.setdefault(r.id, []).append(r.neighbor_id)
     for i, a in rows:
         assert got[i] == [j for _, j in sorted(((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2, j) for j, b in rows if j != i)[:4]]
+
+
+def test_neighbours_across_cells(spark):
+    from roster_analytics.operators.neighbours import nearest_neighbours
+
+    # made-up points on a small grid, with many equal and equally near ones in other cells
+    rows = [(i, [float(i * 7 % 13), float(i * i % 11), float(i % 5)]) for i in range(300)]
+    points = spark.createDataFrame(rows, "id long, vec array<double>")
+    got = {}
+    for r in nearest_neighbours(points, 3, dims=3, slice_size=20).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append(r.neighbor_id)
+    for i, a in rows:
+        assert got[i] == [j for _, j in sorted((sum((x - y) ** 2 for x, y in zip(a, b)), j) for j, b in rows if j != i)[:3]]
