@@ -213,3 +213,14 @@ def test_neighbours_across_cells(spark):
         got.setdefault(r.id, []).append(r.neighbor_id)
     for i, a in rows:
         assert got[i] == [j for _, j in sorted((sum((x - y) ** 2 for x, y in zip(a, b)), j) for j, b in rows if j != i)[:3]]
+
+
+def test_shorter_search_still_finds_most_neighbours(spark):
+    from roster_analytics.operators.neighbours import nearest_neighbours
+
+    # made-up points, evenly spread over a square
+    points = spark.createDataFrame([(i, [i * 0.618034 % 1, i * 0.414214 % 1]) for i in range(1000)], "id long, vec array<double>")
+    search = lambda exact: {(r.id, r.neighbor_id) for r in nearest_neighbours(points, 5, dims=2, exact=exact, slice_size=100).collect()}
+    found, wanted = search(False), search(True)
+    assert len(found) == len(wanted) == 5000
+    assert len(found & wanted) >= 0.9 * len(wanted)
