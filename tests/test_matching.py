@@ -36,3 +36,9 @@ def test_records_find_their_players(spark):
         "record_id long, name string, country string, born string")
     found = {r["record_id"]: tuple(r)[2:] for r in match_players(records, players).collect()}
     assert found == {1: (3, 7, 0), 2: (4, 7, 0), 3: (0, None, None), 4: (0, None, None), 5: (0, None, None)}
+
+
+def test_few_keys_for_a_name(spark):
+    from roster_analytics.operators.fuzzy import _places
+
+    assert len(spark.createDataFrame([("abcdefghijklmno",)], "a string").select(_places("a", 2)).first()[0]) <= 19
