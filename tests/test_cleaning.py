@@ -80,3 +80,9 @@ def test_stack_rejects_different_columns(spark):
     b = spark.createDataFrame([(2,)], "sofifa_id long")
     with pytest.raises(ValueError):
         stack_snapshots({2015: a, 2016: b})
+
+
+def test_range_check_does_not_repeat_the_resolution(spark):
+    df = spark.createDataFrame([("70+2",)], "ls string")
+    extracts = lambda found: found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract")
+    assert extracts(cleaning.resolve_in_range(df)) == extracts(cleaning.resolve_ratings(df)) > 0
