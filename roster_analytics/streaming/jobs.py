@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roster_analytics.functions.dates import parse_date
 from roster_analytics.functions.names import clean_name
-from roster_analytics.functions.ratings import in_range, resolve_rating
+from roster_analytics.operators.cleaning import resolve_in_range
 from roster_analytics.operators.updates import KEYS, apply_writes, field_writes, latest_state
-from roster_analytics.schema import RATING_COLUMNS
+from roster_analytics.schema import DATE_COLUMNS, RATING_COLUMNS
 from roster_analytics.streaming.sinks import UpsertLog
 
 LATE_AFTER_SECONDS = 24 * 3600
@@ -152,11 +152,11 @@ def hourly_counts_table(spark: SparkSession, output: str) -> DataFrame:
 
 def prepared_rating_cells(rows: DataFrame) -> DataFrame:
     """Stateless: one row per input row and rating column, resolved and range-checked, with dates."""
-    cells = F.array(*[F.struct(F.lit(c).alias("rating_column"), F.col(c).alias("raw_text")) for c in RATING_COLUMNS])
-    long = rows.select("sofifa_id", "year", parse_date(F.col("dob")).alias("dob"),
-                       parse_date(F.col("joined")).alias("joined"), F.inline(cells))
-    return long.select("sofifa_id", "year", "dob", "joined", "rating_column",
-                       in_range(resolve_rating(F.col("raw_text"))).alias("rating"))
+    # Dates and ratings are read once per input row, before it becomes a row for each rating.
+    dates = [parse_date(F.col(c)).alias(c) for c in DATE_COLUMNS]
+    ready = resolve_in_range(rows.select("sofifa_id", "year", *dates, *RATING_COLUMNS))
+    cells = F.array(*[F.struct(F.lit(c).alias("rating_column"), F.col(c).alias("rating")) for c in RATING_COLUMNS])
+    return ready.select("sofifa_id", "year", *DATE_COLUMNS, F.inline(cells))
 
 
 def start_prepare_ratings(rows: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -211,3 +211,10 @@ def test_hourly_counts_take_files_in_any_order(spark):
     for query in jobs.start_hourly_counts(stream, os.path.join(folder, "out"), os.path.join(folder, "late"), os.path.join(folder, "ck")):
         query.awaitTermination()
     assert [r.n_updates for r in jobs.hourly_counts_table(spark, os.path.join(folder, "out")).collect()] == [1] * 4
+
+
+def test_dates_are_parsed_before_a_row_becomes_many(spark, small_dir):
+    from roster_analytics.streaming.jobs import prepared_rating_cells
+
+    plan = prepared_rating_cells(spark.read.parquet(f"{small_dir}/player_snapshots.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate") < plan.index("[0-9]{4}-")
