@@ -36,7 +36,8 @@ def split_players(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _prepared(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    return cleaning.prepare_players(snapshots(spark, data_dir), columns=columns)
+    """``columns`` of the curated rows, stored, since training reads them many times."""
+    return stored(cleaning.prepare_players(snapshots(spark, data_dir), columns=columns), "model-rows")
 
 
 def overall_from_summary_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,6 +215,13 @@ def test_neighbours_across_cells(spark):
         assert got[i] == [j for _, j in sorted((sum((x - y) ** 2 for x, y in zip(a, b)), j) for j, b in rows if j != i)[:3]]
 
 
+def test_models_read_prepared_rows_from_storage(spark, small_dir):
+    from roster_analytics.plans import learning
+
+    rows = learning._prepared(spark, small_dir, ["sofifa_id", "ls"])
+    assert "transform" not in rows._jdf.queryExecution().toString()
+
+
 def test_shorter_search_still_finds_most_neighbours(spark):
     from roster_analytics.operators.neighbours import nearest_neighbours
 
