@@ -118,14 +118,16 @@ def load_snapshot_files(spark: SparkSession, paths: Mapping[int, str], schema: S
     return stored.where("damaged = 'false'").select(*schema.names), stored.where("damaged = 'true'").select(*MARKS, *schema.names)
 
 
-def write_snapshot_csv(df: DataFrame, path: str) -> None:
+def write_snapshot_csv(df: DataFrame, path: str, rows_a_file: int = 100_000) -> None:
     """Write a frame as CSV with a header, to a path that must not exist yet, so that text survives a round trip.
 
     NULL is written as an unquoted empty field and empty text as ``""``; fields with commas,
-    quotes or line breaks are quoted, and surrounding spaces are kept.
+    quotes or line breaks are quoted, and surrounding spaces are kept. Files hold at most ``rows_a_file``
+    rows, since one with line breaks inside fields is read by a single task.
     """
     (
         df.write.option("header", True)
+        .option("maxRecordsPerFile", rows_a_file)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -95,3 +95,12 @@ def test_stored_totals_pair_years_without_a_shuffle(spark, small_dir):
             assert_same_rows(found.collect(), [tuple(r) for r in players.snapshot_delta_job(spark, small_dir, *years).collect()])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    from roster_analytics.sources.snapshot_files import read_snapshot_csv
+
+    path = str(tmp_path / "players")
+    write_snapshot_csv(spark.range(5).selectExpr("id", "'two\nlines' AS text").coalesce(1), path, rows_a_file=2)
+    assert len(list((tmp_path / "players").glob("*.csv"))) == 3
+    assert sorted(map(tuple, read_snapshot_csv(spark, path, multi_line=True).collect())) == [(str(i), "two\nlines") for i in range(5)]
