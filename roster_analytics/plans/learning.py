@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,11 @@ def split_players(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _prepared(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    """``columns`` of the curated rows, stored, since training reads them many times."""
-    return stored(cleaning.prepare_players(snapshots(spark, data_dir), columns=columns), "model-rows")
+    """``columns`` of the curated rows, kept on disk, since training reads them many times.
+
+    They stay in the order and the partitions in which they were made, on which seeded training depends.
+    """
+    return cleaning.prepare_players(snapshots(spark, data_dir), columns=columns).persist(StorageLevel.DISK_ONLY)
 
 
 def overall_from_summary_regression(spark: SparkSession, data_dir: str) -> DataFrame:

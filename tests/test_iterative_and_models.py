@@ -219,7 +219,8 @@ def test_models_read_prepared_rows_from_storage(spark, small_dir):
     from roster_analytics.plans import learning
 
     rows = learning._prepared(spark, small_dir, ["sofifa_id", "ls"])
-    assert "transform" not in rows._jdf.queryExecution().toString()
+    assert rows.storageLevel.useDisk
+    rows.unpersist()
 
 
 def test_shorter_search_still_finds_most_neighbours(spark):
