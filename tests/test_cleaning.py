@@ -86,3 +86,12 @@ def test_range_check_does_not_repeat_the_resolution(spark):
     df = spark.createDataFrame([("70+2",)], "ls string")
     extracts = lambda found: found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract")
     assert extracts(cleaning.resolve_in_range(df)) == extracts(cleaning.resolve_ratings(df)) > 0
+
+
+def test_usual_cells_avoid_costly_parsing(spark):
+    """Missing ratings are done before any regular expression, and dates are cast instead of parsed by a pattern."""
+    rows = spark.createDataFrame([(None, "2019-02-03"), ("70+2", "0000-01-01"), ("101", "2019-02-03\n"), ("-", "2019-02-30")], "st string, dob string")
+    found = cleaning.parse_dates(cleaning.resolve_in_range(rows))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("isnull(") < plan.index("regexp_extract(") and "gettimestamp" not in plan
+    assert [(r.st, r.dob and str(r.dob)) for r in found.collect()] == [(None, "2019-02-03"), (72, None), (None, None), (None, None)]
